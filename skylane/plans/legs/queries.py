@@ -428,3 +428,14 @@ def segment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_clock_minutes(legs: DataFrame) -> DataFrame:
     """Legs with their four clock times as minutes of the day (null when invalid)."""
     return legs.withColumns({f"{c}_min": clock_minutes(c) for c in CLOCK_COLUMNS})
+
+
+SAMPLE_COLUMNS = ["leg_id", "op_unique_carrier", "year", "month", "fl_date", "origin", "dest", "arr_delay", "cancelled"]
+
+
+def stratified_leg_sample(spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+    """A reproducible one-percent sample of current legs, exact per carrier and month stratum."""
+    from skylane.operators.sampling import stratified_sample
+
+    legs = current_legs(spark, data_dir).select(*SAMPLE_COLUMNS)
+    return stratified_sample(legs, ["op_unique_carrier", "year", "month"], "leg_id", fraction, seed)
