@@ -130,11 +130,15 @@ def epidemic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flight_epidemic_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operated 2020-2021 flight with its origin state's latest feed reading on or before the day."""
-    legs = current_legs(spark, data_dir).where((F.col("cancelled") == 0) & F.col("year").isin(2020, 2021)).select(
-        "leg_id", "fl_date", "origin_state_abr"
-    )
+def flight_epidemic_asof(spark: SparkSession, data_dir: str, operated_only: bool = True) -> DataFrame:
+    """Each operated 2020-2021 flight with its origin state's latest feed reading on or before the day.
+
+    ``operated_only=False`` matches every scheduled current leg of those years instead.
+    """
+    legs = current_legs(spark, data_dir).where(F.col("year").isin(2020, 2021))
+    if operated_only:
+        legs = legs.where(F.col("cancelled") == 0)
+    legs = legs.select("leg_id", "fl_date", "origin_state_abr")
     readings = feed_days(spark, data_dir).groupBy("state", "day").agg(
         F.max(F.struct("cases", "case_density")).alias("_r")
     )
