@@ -8,42 +8,50 @@ checkpoint folder, so a lost executor recomputes at most one step and the plan s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.session import cut_lineage
 
-MAX_ITERATIONS = 200
+
+def _signature(df: DataFrame) -> tuple:
+    """Row count and order-free checksum of ``df``: equal for equal sets of rows."""
+    return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first())
 
 
 def connected_components(edges: DataFrame, groups: Sequence[str] = (), src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected connected components of one graph per ``groups`` value.
 
     Returns (groups..., node, component) where component is the smallest node id in the node's
-    component. Labels start as the node id and repeatedly take the minimum over neighbours
-    (min-label propagation) until no label changes; the number of rounds is bounded by the
-    component diameter.
+    component. Large-star and small-star steps alternate: the first links every larger neighbour
+    of a node to the node's smallest neighbour, the second every smaller one, until the edges no
+    longer change and each component is a star around its smallest node. The number of rounds
+    grows with the logarithm of the graph's size, not with its diameter. Edges with a null end
+    are ignored. A node with very many neighbours is one row of an aggregation and the hot key of
+    a plain join, which adaptive execution splits; its neighbours are never gathered in a list.
     """
     g = list(groups)
-    both = edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        edges.select(*g, F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(both.select(*g, F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ITERATIONS):
-        offers = both.join(labels.withColumnRenamed("node", "a"), [*g, "a"]).groupBy(*g, F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offers, [*g, "node"], "left").select(
-            *g, "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    hi, lo = F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")
+    start = cut_lineage(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(*g, hi, lo).distinct())
+    nodes = start.select(*g, F.col("u").alias("node")).union(start.select(*g, F.col("v").alias("node"))).distinct()
+    links = start.where("u <> v")
+    seen = _signature(links)
+    while seen[0]:
+        both = links.unionByName(links.select(*g, F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy(*g, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, [*g, "u"]).where("v > u").select(*g, F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = cut_lineage(large)
+        least = large.groupBy(*g, "u").agg(F.min("v").alias("m"))
+        moved = large.join(least, [*g, "u"]).where("v <> m").select(*g, F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(moved.unionByName(least.withColumnRenamed("m", "v")).distinct())
+        now = _signature(links)
+        if now == seen:
             break
-    return labels.withColumnRenamed("label", "component")
+        seen = now
+    roots = links.withColumnsRenamed({"u": "node", "v": "component"})
+    return nodes.join(roots, [*g, "node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -52,7 +60,7 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst")
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "node long, hops int")
     frontier = reached
-    for depth in range(1, MAX_ITERATIONS + 1):
+    for depth in count(1):
         nxt = frontier.join(e, frontier["node"] == e["u"]).select(F.col("v").alias("node")).distinct()
         nxt = nxt.join(reached, "node", "left_anti").withColumn("hops", F.lit(depth))
         nxt = cut_lineage(nxt)
@@ -81,7 +89,7 @@ def pagerank(
     ranks = cut_lineage(nodes.join(has_out, "node", "left").select(
         "node", F.lit(1.0 / n).alias("rank"), F.coalesce("_out", F.lit(False)).alias("_out")
     ))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         dangling = ranks.where(~F.col("_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = e.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy(F.col("v").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")

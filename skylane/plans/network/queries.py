@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.functions import clock_minutes, is_valid_clock
-from skylane.operators.graph import MAX_ITERATIONS, connected_components, hop_distances, pagerank
+from skylane.operators.graph import connected_components, hop_distances, pagerank
 from skylane.plans.legs.queries import operated_legs
 from skylane.plans.traffic.queries import domestic_segments
 from skylane.session import cut_lineage
@@ -67,7 +68,7 @@ def earliest_arrivals(legs: DataFrame, start: str, start_minute: int = 300) -> D
     spark = legs.sparkSession
     legs = cut_lineage(legs.select("origin", "dest", "dep_min", "arr_min"))
     best = spark.createDataFrame([(start, start_minute, 0)], "airport string, earliest_arrival int, legs_used int")
-    for k in range(1, MAX_ITERATIONS + 1):
+    for k in count(1):
         ready = F.when(F.col("airport") == start, F.col("earliest_arrival")).otherwise(
             F.col("earliest_arrival") + MIN_CONNECTION_MINUTES
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,11 +15,14 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    On a cluster this setting points at storage every executor can reach. Only when it is unset
-    (a local session, a test) is a fresh local folder chosen and recorded in the session.
+    On a cluster this setting must point at storage every executor can reach, so a session without
+    it is refused there. A session that runs on one machine only gets a fresh local folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="skylane-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
