@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.llm.exact_copies import exact_copies
+from skylane.llm.language_id import fit_languages, identified
+from skylane.llm.language_model import fit_model, scored
+from skylane.llm.main_text import extracted_pages
 from skylane.llm.near_copies import near_copies
+from skylane.llm.personal_data import personal_data
+from skylane.llm.quality_rules import COUNTS, fit_rules, judged
 from skylane.llm.sequence_packing import pack_documents
 from skylane.llm.source_mixing import mixed_copies
+from skylane.llm.token_matrices import token_matrices
 from skylane.sources.tables import read_table
 
 
@@ -50,3 +56,54 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_copies(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the learned rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = fit_rules(docs, read_table(spark, data_dir, "labels"))
+    return judged(docs, rules, ["doc_id"]).select("doc_id", *COUNTS, "base_failed", "kept", "rule")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of the personal data in every document."""
+    found = personal_data(read_table(spark, data_dir, "documents"), ["doc_id"])
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
+
+
+def _remainder(divisor: int) -> Column:
+    """Remainder of the CRC-32 of the document id as text: fixes which documents are held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every document under a word model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    tuning = F.coalesce(_remainder(70) % 10 == 0, F.lit(False))
+    model, counts = fit_model(docs.where(~held_out), tuning)
+    return scored(docs, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extracted_pages(read_table(spark, data_dir, "pages"), ["page_id", "url"])
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return identified(docs, model, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids."""
+    return token_matrices(read_table(spark, data_dir, "documents"), tokenizer_path())
