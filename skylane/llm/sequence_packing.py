@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylane.llm.texts import slices
-from skylane.llm.tokens import ByteLevelIds
+from skylane.llm.tokens import encoder
 
 
 def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -42,11 +42,11 @@ def token_pieces(
     schema = f"`{id_col}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = ByteLevelIds(tokenizer), end_id.to_bytes(4, "little")
+        encode, end = encoder(tokenizer), end_id.to_bytes(4, "little")
         for part in slices(batches, 1):
             row, piece, start, length, ids = [], [], [], [], []
-            for i, text in enumerate(part.column(1).to_pylist()):
-                whole = encode(text or "") + end
+            for i, whole in enumerate(encode([t or "" for t in part.column(1).to_pylist()])):
+                whole += end
                 for k, (s, n) in enumerate(cut_points(len(whole) // 4, capacity)):
                     row.append(i)
                     piece.append(k)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from skylane.llm.sequence_packing import cut_points
 from skylane.llm.texts import slices
-from skylane.llm.tokens import ByteLevelIds
+from skylane.llm.tokens import encoder
 
 
 class OpenRooms:
@@ -101,11 +101,12 @@ def token_matrices(
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), given, strict=True)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = ByteLevelIds(tokenizer), TaskContext.get().partitionId() << 32
+        encode, first = encoder(tokenizer), TaskContext.get().partitionId() << 32
         pool, size = [], 0
         for part in slices(batches, 1):
-            for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                whole = encode(text or "") + end
+            encoded = encode([t or "" for t in part.column(1).to_pylist()])
+            for key, whole in zip(part.column(0).to_pylist(), encoded, strict=True):
+                whole += end
                 pool += [(key, s, whole[4 * s : 4 * (s + n)]) for s, n in cut_points(len(whole) // 4, capacity)]
                 size += len(whole) // 4
                 if size >= pool_tokens:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: A space inside a run of white space, where the tokenizer may join it to its left neighbour.
 INNER_SPACE = re.compile(r"\s\x20(?!\S)")
-#: Encoded pieces remembered by one task before it starts afresh.
-REMEMBERED = 400_000
+#: A white-space character of its own token, put between pieces that are encoded together.
+BETWEEN = "\f"
+#: Pieces encoded together, and encoded pieces remembered before a worker starts afresh.
+TOGETHER, REMEMBERED = 2000, 1_200_000
 
 
 class ByteLevelIds:
@@ -26,22 +30,35 @@ class ByteLevelIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
-    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch(texts, add_special_tokens=False):
-            yield b"".join(i.to_bytes(4, "little") for i in e.ids)
-
-    def __call__(self, text: str) -> bytes:
-        if INNER_SPACE.search(text):
-            return next(self._encoded([text]))
-        first, *others = text.split(" ")
-        pieces = [first, *[" " + p for p in others]]
-        known = self.known
-        new = [p for p in {*pieces} if p not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = [*{*pieces}]
-            known.update(zip(new, self._encoded(new), strict=True))
-        return b"".join([known[p] for p in pieces])
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; those that would join the separator are encoded alone."""
+        alone = [p for p in pieces if BETWEEN in p or p[-1:].isspace() or not p.startswith(" ")]
+        self.known.update(zip(alone, self._whole(alone), strict=True))
+        rest = [p for p in pieces if p not in self.known]
+        groups = [rest[i : i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
+        for group, ids in zip(groups, self._whole([BETWEEN.join(g) for g in groups]), strict=True):
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.between[0])
+            bounds = zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)
+            self.known.update(zip(group, [ids[a:b] for a, b in bounds], strict=True))
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        odd = {i for i, t in enumerate(texts) if INNER_SPACE.search(t)}
+        cut = [[] if i in odd else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for i, t in enumerate(texts)]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([*{*chain.from_iterable(cut)}.difference(self.known)])
+        known = self.known.__getitem__
+        return [self._whole([t])[0] if i in odd else b"".join(map(known, p)) for i, (t, p) in enumerate(zip(texts, cut, strict=True))]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> ByteLevelIds:
+    """The encoder of a vocabulary file, kept by a Python worker from task to task."""
+    return ByteLevelIds(path)

@@ -25,10 +25,10 @@ def test_remembered_pieces_encode_like_whole_texts(vocabulary):
     tokenizer, fast = Tokenizer.from_file(vocabulary), ByteLevelIds(vocabulary)
     tokenizer.encode_special_tokens = True
     rng = random.Random(1)
-    parts = [" ", "  ", "\n", " \n ", "\t", "a", "Bc", "it's", "'s", "12", "é", "漢", "!?", " ", "\x1f", "<|endoftext|>", "."]
-    for _ in range(3000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randrange(14)))
-        assert fast(text) == _ids(tokenizer, text), repr(text)
+    parts = [" ", "  ", "\n", " \n ", "\t", "a", "Bc", "it's", "'s", "12", "é", "漢", "!?", " ", "\x1f", "\f", "\0", "\u2003", "<|endoftext|>", "."]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(5000)]
+    for text, ids in zip(texts, fast(texts)):
+        assert ids == _ids(tokenizer, text), repr(text)
 
 
 def test_pieces_restore_documents_and_sequences_have_no_gaps(spark, vocabulary):
