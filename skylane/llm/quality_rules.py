@@ -144,13 +144,13 @@ def rules_expression(rules: list[Rule]) -> Column:
 def fit_rules(docs: DataFrame, labels: DataFrame, examples: int = 20_000, id_col: str = "doc_id", text_col: str = "text") -> list[Rule]:
     """Learn rejecting rules from documents labelled ``quality`` 0 or 1.
 
-    At most about ``examples`` labelled documents are used, chosen by a hash of their id; only
-    their statistics reach Spark's driver.
+    At most about ``examples`` labelled documents are used, chosen by a hash of their id. This
+    bounds what is broadcast to find their texts, and only their statistics reach Spark's driver.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull()).select(id_col, "quality")
     share = examples / max(examples, known.count())
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
-    texts = docs.select(id_col, text_col).join(chosen, id_col)
+    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
     found = with_statistics(texts, ["quality"], text_col).toPandas()
     return learn_rules({r: found[r].to_numpy(float) for r in RATES}, found["quality"].to_numpy() == 0)
 
