@@ -99,10 +99,15 @@ def _classes(words: list[bytes], classes: dict[int, int], known: dict[bytes, int
 
 
 def estimates(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts of pairs: shares after each class, shares overall, and each class's bucket."""
+    """From counts of pairs: shares after each class, shares overall, and each class's bucket.
+
+    After a class that never came before another, the shares are those overall; without any pairs
+    they are even.
+    """
     before, overall = pairs.sum(axis=1), pairs.sum(axis=0)
-    after = np.divide(pairs, before[:, None], out=np.zeros_like(pairs), where=before[:, None] > 0)
-    return after, overall / max(1, overall.sum()), np.log2(before + 1).astype(int)
+    overall = overall / overall.sum() if overall.any() else np.full(len(overall), 1 / len(overall))
+    after = np.where(before[:, None] > 0, pairs / np.maximum(1, before)[:, None], overall)
+    return after, overall, np.log2(before + 1).astype(int)
 
 
 def learn_mixture(kept: np.ndarray, left_out: np.ndarray, rounds: int = 50) -> np.ndarray:

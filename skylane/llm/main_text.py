@@ -70,9 +70,8 @@ def text_blocks(page: str) -> list[tuple[tuple, str]]:
                 buffer.append(piece)
             continue
         name, closing = tag[2].lower(), bool(tag[1])
-        if name not in INLINE:
-            if not hidden:
-                flush()
+        if name not in INLINE and name not in RAW and not hidden:
+            flush()
         if closing:
             if any(t == name for t, _, _ in reversed(stack)):
                 while stack.pop()[0] != name:
