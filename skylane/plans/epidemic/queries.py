@@ -130,37 +130,36 @@ def epidemic_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flight_epidemic_asof(spark: SparkSession, data_dir: str, operated_only: bool = True) -> DataFrame:
-    """Each operated 2020-2021 flight with its origin state's latest feed reading on or before the day.
+def flight_epidemic_asof(
+    spark: SparkSession, data_dir: str, operated_only: bool = True, years: tuple[int, ...] = (2020, 2021)
+) -> DataFrame:
+    """Each operated flight of ``years`` with its origin state's latest feed reading on or before the day.
 
     ``operated_only=False`` matches every scheduled current leg of those years instead.
     """
-    legs = current_legs(spark, data_dir).where(F.col("year").isin(2020, 2021))
+    legs = current_legs(spark, data_dir).where(F.col("year").isin(*years))
     if operated_only:
         legs = legs.where(F.col("cancelled") == 0)
     legs = legs.select("leg_id", "fl_date", "origin_state_abr")
     readings = feed_days(spark, data_dir).groupBy("state", "day").agg(
         F.max(F.struct("cases", "case_density")).alias("_r")
     )
-    # The calendar must reach the last flight day; the stored table's maximum (a one-column scan,
-    # no version resolution) is a safe upper bound.
-    last_flight = (
-        read_table(spark, data_dir, "flight_legs").where(F.col("year").isin(2020, 2021)).agg(F.max("fl_date")).first()[0]
-    )
+    # Flights after a state's last feed day match that day, so the calendar can end there.
     span = readings.groupBy("state").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    end = F.greatest(F.col("_last"), F.lit(last_flight)) if last_flight is not None else F.col("_last")
-    calendar = span.select("state", F.explode(F.sequence("_first", end)).alias("day"))
+    calendar = span.select("state", F.explode(F.sequence("_first", "_last")).alias("day"))
     filled = calendar.join(readings, ["state", "day"], "left").withColumn(
         "_feed_day", F.when(F.col("_r").isNotNull(), F.col("day"))
     )
     w = Window.partitionBy("state").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     filled = filled.select(
         F.col("state").alias("origin_state_abr"),
-        F.col("day").alias("fl_date"),
+        F.col("day").alias("_day"),
         F.last("_feed_day", ignorenulls=True).over(w).alias("feed_day"),
         F.last("_r", ignorenulls=True).over(w).alias("_match"),
     )
-    out = legs.join(filled, ["origin_state_abr", "fl_date"], "left")
+    ends = span.select(F.col("state").alias("origin_state_abr"), "_last")
+    dated = legs.join(ends, "origin_state_abr", "left").withColumn("_day", F.least("fl_date", "_last"))
+    out = dated.join(filled, ["origin_state_abr", "_day"], "left")
     return out.select(
         "leg_id", "fl_date", "origin_state_abr", "feed_day",
         F.col("_match.case_density").alias("case_density"), F.col("_match.cases").alias("cases"),

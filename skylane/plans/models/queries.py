@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,9 @@ from skylane.functions import clock_minutes
 from skylane.plans.epidemic.queries import flight_epidemic_asof
 from skylane.plans.legs.queries import current_legs, operated_legs
 from skylane.plans.traffic.queries import domestic_segments
-from skylane.session import scratch_path
+from skylane.session import cut_lineage, scratch_path
 
+EPIDEMIC_YEARS = (2020, 2021, 2022)
 CATEGORICAL = ["op_unique_carrier", "origin", "dest", "origin_state_abr", "dest_state_abr"]
 
 
@@ -38,17 +39,20 @@ def schedule_features(legs: DataFrame) -> DataFrame:
 
 
 def _classifier(numeric: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    hour_cats = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                 for c in ("dep_hour", "arr_hour", "weekday", "month_d")]
-    encoder = OneHotEncoder(
-        inputCols=[i.getOutputCol() for i in indexers + hour_cats],
-        outputCols=[f"{i.getOutputCol()}_oh" for i in indexers + hour_cats],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(inputCols=encoder.getOutputCols() + numeric, outputCol="features", handleInvalid="keep")
+    """Logistic regression on indexed categories; one pass over the examples indexes all of them."""
+    named = [*CATEGORICAL, "dep_hour", "arr_hour", "weekday", "month_d"]
+    indexed, encoded = [f"{c}_ix" for c in named], [f"{c}_oh" for c in named]
+    indexer = StringIndexer(inputCols=named, outputCols=indexed, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, *hour_cats, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
+
+
+def _examples(features: DataFrame, numeric: list[str], *others: str) -> DataFrame:
+    """The columns that fitting and scoring read, written once so that each pass rereads only them."""
+    named = [*CATEGORICAL, "dep_hour", "arr_hour", "weekday", "month_d"]
+    return cut_lineage(features.select("leg_id", "label", *named, *numeric, *others))
 
 
 def _probability(scored: DataFrame) -> F.Column:
@@ -59,6 +63,7 @@ def arrival_delay_classifier(spark: SparkSession, data_dir: str, model_path: str
     """Chance that each 2022 flight arrives 15 or more minutes late, from a model fitted on 2018-2021."""
     legs = operated_legs(spark, data_dir).where(F.col("arr_delay").isNotNull())
     examples = schedule_features(legs).withColumn("label", (F.col("arr_delay") >= 15).cast("double"))
+    examples = _examples(examples, ["log_distance"], "year")
     train = examples.where(F.col("year").between(2018, 2021))
     model = _classifier(["log_distance"]).fit(train)
     path = model_path or scratch_path(spark, "arrival-delay-model")
@@ -70,16 +75,17 @@ def arrival_delay_classifier(spark: SparkSession, data_dir: str, model_path: str
 def cancellation_classifier(
     spark: SparkSession, data_dir: str, split_day: str = "2021-07-01", model_path: str | None = None
 ) -> DataFrame:
-    """Chance that a scheduled 2020-2021 flight is cancelled, from schedule fields and local case density.
+    """Chance that a scheduled flight from 2020 on is cancelled, from schedule fields and local case density.
 
     Fitted on flights before ``split_day`` and scored on the later ones; the label is cancelled = 1
     and the epidemic feature is the origin state's latest feed reading on or before the flight day.
     """
-    legs = current_legs(spark, data_dir).where(F.col("cancelled").isin(0, 1) & F.col("year").isin(2020, 2021))
+    legs = current_legs(spark, data_dir).where(F.col("cancelled").isin(0, 1) & F.col("year").isin(*EPIDEMIC_YEARS))
     feed = flight_epidemic_asof_all(spark, data_dir)
     examples = schedule_features(legs.join(feed, "leg_id", "left")).withColumns(
         {"label": F.col("cancelled").cast("double"), "density": F.coalesce("case_density", F.lit(0.0))}
     )
+    examples = _examples(examples, ["log_distance", "density"], "fl_date")
     day = F.lit(split_day).cast("date")
     model = _classifier(["log_distance", "density"]).fit(examples.where(F.col("fl_date") < day))
     path = model_path or scratch_path(spark, "cancellation-model")
@@ -89,18 +95,18 @@ def cancellation_classifier(
 
 
 def flight_epidemic_asof_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Origin-state case density as of each 2020-2021 flight day, for every scheduled flight."""
-    return flight_epidemic_asof(spark, data_dir, operated_only=False).select("leg_id", "case_density")
+    """Origin-state case density as of each flight day since 2020, for every scheduled flight."""
+    return flight_epidemic_asof(spark, data_dir, operated_only=False, years=EPIDEMIC_YEARS).select("leg_id", "case_density")
 
 
 def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly domestic passengers per carrier for January-June 2022 from 2018-2021 history.
+    """Monthly domestic passengers per carrier for January-June 2022 from 2019 and 2021.
 
     Seasonal profile times recovery: each month's 2019 level, scaled by how far the carrier's
     last quarter of 2021 had recovered against the last quarter of 2019; carriers without 2019
     history carry their same-month 2021 level forward.
     """
-    monthly = domestic_segments(spark, data_dir).where(F.col("year").between(2018, 2021)).groupBy(
+    monthly = domestic_segments(spark, data_dir).where(F.col("year").isin(2019, 2021)).groupBy(
         "unique_carrier", "year", "month"
     ).agg(F.sum("passengers").alias("passengers"))
     q4 = monthly.where(F.col("month") >= 10).groupBy("unique_carrier").agg(
@@ -122,28 +128,27 @@ def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    """Group state-to-state routes by the shape of their 2019-2021 monthly passenger curve.
+    """Group state-to-state routes by the shape of their monthly passenger curve, 2019 to June 2022.
 
-    Each route's 36 monthly totals are divided by its 2019 monthly mean (missing months count 0),
-    so the clustering compares shapes of collapse and recovery rather than route size.
+    Each route's 42 monthly totals are divided by their mean (missing months count 0), so the
+    clustering compares shapes of collapse and recovery rather than route size, and routes that
+    only began later take part. The last two columns compare a month with the 2019 mean and are
+    null for routes without passengers in 2019.
     """
-    seg = domestic_segments(spark, data_dir).where(
-        F.col("year").between(2019, 2021) & F.col("origin_state_abr").isNotNull() & F.col("dest_state_abr").isNotNull()
-    )
-    monthly = seg.groupBy("origin_state_abr", "dest_state_abr", "year", "month").agg(F.sum("passengers").alias("p"))
     slot = (F.col("year") - 2019) * 12 + F.col("month") - 1
-    curves = monthly.groupBy("origin_state_abr", "dest_state_abr").agg(
-        F.map_from_entries(F.collect_list(F.struct(slot.alias("k"), F.col("p").alias("v")))).alias("_m")
+    seg = domestic_segments(spark, data_dir).where(
+        slot.between(0, 41) & F.col("origin_state_abr").isNotNull() & F.col("dest_state_abr").isNotNull()
     )
-    months = [F.coalesce(F.col("_m").getItem(i), F.lit(0.0)) for i in range(36)]
-    base = sum(months[:12], F.lit(0.0)) / 12
-    shaped = curves.withColumn("_base", base).where(F.col("_base") > 0).select(
-        "origin_state_abr", "dest_state_abr", *[(m / F.col("_base")).alias(f"m{i:02d}") for i, m in enumerate(months)]
+    route = ["origin_state_abr", "dest_state_abr"]
+    curves = seg.groupBy(*route).agg(
+        *[F.coalesce(F.sum(F.when(slot == i, F.col("passengers"))), F.lit(0.0)).alias(f"p{i}") for i in range(42)]
     )
-    assembler = VectorAssembler(inputCols=[f"m{i:02d}" for i in range(36)], outputCol="features")
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembler.transform(shaped))
-    out = model.transform(assembler.transform(shaped))
-    return out.select(
-        "origin_state_abr", "dest_state_abr", "cluster",
-        F.col("m15").alias("april_2020_vs_2019"), F.col("m35").alias("december_2021_vs_2019"),
+    months = [F.col(f"p{i}") for i in range(42)]
+    mean, base = sum(months, F.lit(0.0)) / 42, sum(months[:12], F.lit(0.0)) / 12
+    shaped = curves.where(mean > 0).select(
+        *route, F.array(*[m / mean for m in months]).alias("_curve"),
+        F.try_divide("p15", base).alias("april_2020_vs_2019"), F.try_divide("p35", base).alias("december_2021_vs_2019"),
     )
+    shaped = cut_lineage(shaped.withColumn("features", array_to_vector("_curve")).drop("_curve"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(shaped)
+    return model.transform(shaped).select(*route, "cluster", "april_2020_vs_2019", "december_2021_vs_2019")

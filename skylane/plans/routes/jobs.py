@@ -9,8 +9,10 @@ restated files arrive.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,14 +64,25 @@ def delivered_epidemic(spark: SparkSession, feed: str | list[str]) -> DataFrame:
 
 
 def build_route_impact(
-    spark: SparkSession, flights: str | list[str], carriers: str, segments: str | list[str], feed: str | list[str]
+    spark: SparkSession, flights: str | list[str], carriers: str, segments: str | list[str], feed: str | list[str],
+    months: Iterable[tuple[int, int]] | None = None,
 ) -> DataFrame:
-    """The route impact table from the four delivered inputs (lazy; nothing is written)."""
-    return route_impact(
-        delivered_delays(spark, flights, carriers),
-        delivered_traffic(spark, segments),
-        delivered_epidemic(spark, feed),
-    )
+    """The route impact table from the four delivered inputs (lazy; nothing is written).
+
+    With ``months`` only these (year, month) pairs are built. Every roll-up groups by month, so the
+    condition moves down to the scans and other months are never aggregated.
+    """
+    delays = delivered_delays(spark, flights, carriers)
+    traffic = delivered_traffic(spark, segments)
+    epidemic = delivered_epidemic(spark, feed)
+    if months is not None:
+        def wanted(year: str, month: str) -> Column:
+            return reduce(or_, ((F.col(year) == y) & (F.col(month) == m) for y, m in months), F.lit(False))
+
+        months = [*months]
+        delays, traffic = delays.where(wanted("YEAR", "MONTH")), traffic.where(wanted("YEAR", "MONTH"))
+        epidemic = epidemic.where(wanted("CovidYear", "CovidMonth"))
+    return route_impact(delays, traffic, epidemic)
 
 
 def run_route_impact(
@@ -89,8 +102,11 @@ def run_route_impact(
 
 
 def read_route_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Published route impact CSV files read back with their header, quoting and declared types."""
-    return spark.read.option("header", True).schema(ROUTE_IMPACT_SCHEMA).csv(folder)
+    """Published route impact CSV files read back with their header, quoting and declared types.
+
+    Empty names stay empty; only fields without any text are null.
+    """
+    return spark.read.option("header", True).option("nullValue", "\0").schema(ROUTE_IMPACT_SCHEMA).csv(folder)
 
 
 def route_geo_report(
@@ -173,9 +189,7 @@ def refresh_route_impact_months(
     if not wanted:
         return spark.createDataFrame([], result_schema)
     keys = spark.createDataFrame(wanted, "YEAR int, MONTH int")
-    fresh = build_route_impact(spark, flights, carriers, segments, feed).join(
-        F.broadcast(keys), ["YEAR", "MONTH"], "left_semi"
-    )
+    fresh = build_route_impact(spark, flights, carriers, segments, feed, wanted)
     # Materialise the recomputed months once in the shared scratch area: the publish step and the
     # empty-month check both read this copy instead of recomputing the inputs.
     staged_path = scratch_path(spark, "route-impact-refresh")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from skylane.functions.names import DOMESTIC_SOURCES, INTERNATIONAL_SOURCES
 from skylane.operators.versions import distinct_versions
 from skylane.plans.legs.queries import operated_legs
-from skylane.session import broadcast_if_small
 from skylane.sources.tables import read_table
 
 EARTH_RADIUS_MILES = 3958.8
@@ -181,10 +180,9 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segments_once(spark, data_dir).select("segment_id", "origin", "dest", "distance",
                                                  "origin_airport_id", "dest_airport_id")
     airports = read_table(spark, data_dir, "airports").select("airport_id", "latitude", "longitude")
-    small = broadcast_if_small(airports)
-    o = small.select(F.col("airport_id").alias("origin_airport_id"), F.col("latitude").alias("_lat1"),
+    o = airports.select(F.col("airport_id").alias("origin_airport_id"), F.col("latitude").alias("_lat1"),
                      F.col("longitude").alias("_lon1"))
-    d = small.select(F.col("airport_id").alias("dest_airport_id"), F.col("latitude").alias("_lat2"),
+    d = airports.select(F.col("airport_id").alias("dest_airport_id"), F.col("latitude").alias("_lat2"),
                      F.col("longitude").alias("_lon2"))
     located = seg.join(o, "origin_airport_id").join(d, "dest_airport_id")
     gc = great_circle_miles(F.col("_lat1"), F.col("_lon1"), F.col("_lat2"), F.col("_lon2"))

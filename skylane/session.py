@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch folders and size-checked broadcasts."""
+"""Session helpers: shared scratch folders and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -42,15 +41,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` really is small.
-
-    The row count of a scanned dimension table is cheap (Parquet answers it from footers). Beyond
-    ``max_rows`` the frame is returned unhinted and Spark falls back to a shuffled join, with
-    adaptive execution still free to broadcast it at run time if it turns out small.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -71,12 +71,10 @@ def register_csv_table(
     """Declare a typed external table over CSV files at ``location`` unless ``name`` already exists."""
     if not _NAME.match(name):
         raise ValueError(f"not a table name: {name!r}")
-    options = [f"header '{str(header).lower()}'"]
+    # Only an impossible token reads as null text, so that a quoted empty text stays one.
+    options = [f"header '{str(header).lower()}'", "nullValue '\\u0000'"]
     if quote is not None:
         options.append("quote '" + quote.replace("'", "\\'") + "'")
-    if header is False:
-        # Empty fields stay empty strings; only an impossible token would read as null.
-        options.append("nullValue '\\u0000'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv "
         f"OPTIONS ({', '.join(options)}) LOCATION '{location}'"

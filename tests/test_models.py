@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
-from skylane.plans.legs.queries import operated_legs
+from skylane.plans.legs.queries import current_legs, operated_legs
 from skylane.plans.models import queries as models
+from skylane.plans.traffic.queries import domestic_segments
 
 
 def _auc(pairs):
@@ -43,3 +44,18 @@ def test_route_traffic_clusters_assign_each_route_once(spark, sf01):
     keys = [(r.origin_state_abr, r.dest_state_abr) for r in rows]
     assert rows and len(keys) == len(set(keys))
     assert {r.cluster for r in rows} <= set(range(5))
+
+
+def test_cancellation_classifier_scores_every_later_flight(spark, sf01, tmp_path):
+    scored = models.cancellation_classifier(spark, sf01, model_path=str(tmp_path / "model"))
+    later = current_legs(spark, sf01).where("fl_date >= '2021-07-01' and cancelled in (0, 1)")
+    rows = scored.join(later.select("leg_id", F.col("cancelled").alias("y")), "leg_id", "full_outer").collect()
+    assert all(r.probability is not None and r.y is not None for r in rows)
+    assert max(r.fl_date for r in rows).year == 2022
+    assert _auc([(r.probability, r.y) for r in rows]) >= 0.5
+
+
+def test_passenger_forecast_is_near_the_passengers_of_2022(spark, sf01):
+    actual = domestic_segments(spark, sf01).where("year = 2022 and month <= 6").agg(F.sum("passengers")).first()[0]
+    forecast = models.passenger_forecast(spark, sf01).agg(F.sum("forecast_passengers")).first()[0]
+    assert abs(forecast / actual - 1) < 0.35
