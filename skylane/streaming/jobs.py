@@ -1,7 +1,7 @@
 """Streaming jobs over delivered on-time and segment records.
 
-The on-time stream keeps each leg's current version in Spark's state store (a max-by-load-time
-aggregation keyed by leg_id) and emits only the legs a batch changed. Delay averages are running
+The on-time stream writes each batch's newest version of every leg without keeping state; the
+stored table is folded to one row per leg as it grows. Delay averages are running
 sums and counts per group, kept in state and emitted in update mode. Segment traffic is
 de-duplicated by segment_id in state, so a redelivered record is merged once. All state lives in
 the checkpoint, so a restarted stream resumes where it stopped and no record is counted twice.
@@ -10,6 +10,8 @@ No watermark is set: records arriving months late still count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from skylane.functions import clean_carrier_name, clock_delay, data_source_label
 from skylane.operators.filters import complete_times, domestic, not_cancelled
 from skylane.operators.joins import lookup_join
 from skylane.schemas import DELAY_CAUSES, DELAY_MONTHLY_COLUMNS, TRAFFIC_GROUP_COLUMNS, TRAFFIC_MONTHLY_COLUMNS
-from skylane.streaming.sinks import epoch_writer, latest_by_key, read_epochs, run_to_completion
+from skylane.streaming.sinks import FOLD_EVERY, epoch_writer, latest_rows, newest, read_epochs, run_to_completion
 
 DELAY_KEYS = ["OP_UNIQUE_CARRIER", "YEAR", "MONTH", "DEST_STATE_NM", "ORIGIN_STATE_NM"]
 
@@ -30,16 +32,26 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_ba
 def run_leg_current(
     spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1
 ):
-    """Upsert every arriving leg record into the current-legs table: newest loaded_at wins."""
+    """Merge every arriving leg record into the current-legs table: newest loaded_at wins."""
     legs = _source(spark, source, schema, files_per_batch)
-    cols = [c for c in schema.fieldNames() if c != "leg_id"]
-    current = legs.groupBy("leg_id").agg(F.max_by(F.struct(*cols), "loaded_at").alias("_v")).select("leg_id", "_v.*")
-    return run_to_completion(current.writeStream.outputMode("update").foreachBatch(epoch_writer(table)), checkpoint)
+    return run_to_completion(legs.writeStream.foreachBatch(leg_merger(table)), checkpoint)
+
+
+def leg_merger(table: str, every: int = FOLD_EVERY):
+    """A function (rows, epoch) that merges leg records into the stored current-legs table.
+
+    An older or equal version changes nothing, so the table depends only on the set of records
+    merged, not on their order, on repeats or on replayed batches.
+    """
+    def current(rows: DataFrame) -> DataFrame:
+        return newest(rows, "leg_id", "loaded_at")
+
+    return epoch_writer(table, current, current, every)
 
 
 def read_leg_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-legs table: each leg's row from the latest epoch that changed it."""
-    return latest_by_key(spark, table, ["leg_id"])
+    """The current-legs table: the newest stored version of each leg."""
+    return newest(read_epochs(spark, table), "leg_id", "loaded_at").drop("epoch")
 
 
 def run_delay_monthly(
@@ -63,13 +75,15 @@ def run_delay_monthly(
         joined = lookup_join(batch, lookup, "OP_UNIQUE_CARRIER", "_code", "left")
         return joined.withColumn("UNIQUE_CARRIER_NAME", clean_carrier_name("_description")).select(*DELAY_MONTHLY_COLUMNS)
 
-    writer = running.writeStream.outputMode("update").foreachBatch(epoch_writer(table, named))
+    writer = running.writeStream.outputMode("update").foreachBatch(
+        epoch_writer(table, named, lambda log: latest_rows(log, DELAY_KEYS))
+    )
     return run_to_completion(writer, checkpoint)
 
 
 def read_delay_monthly(spark: SparkSession, table: str) -> DataFrame:
     """The current monthly delay averages: each group's rows from its latest epoch."""
-    return latest_by_key(spark, table, DELAY_KEYS).select(*DELAY_MONTHLY_COLUMNS)
+    return latest_rows(read_epochs(spark, table), DELAY_KEYS).select(*DELAY_MONTHLY_COLUMNS)
 
 
 def run_traffic_upsert(
@@ -101,7 +115,15 @@ def run_traffic_upsert(
             F.sum("distance").alias("d"), F.count("distance").alias("d_n"),
         )
 
-    return run_to_completion(seg.writeStream.outputMode("append").foreachBatch(epoch_writer(table, partials)), checkpoint)
+    return run_to_completion(seg.writeStream.outputMode("append").foreachBatch(
+        epoch_writer(table, partials, lambda log: _summed(log, TRAFFIC_GROUP_COLUMNS))
+    ), checkpoint)
+
+
+def _summed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored partial sums added up per key."""
+    sums = [F.sum(c).alias(c) for c in log.columns if c not in (*keys, "epoch")]
+    return log.groupBy(*keys).agg(*sums, F.max("epoch").alias("epoch"))
 
 
 def read_traffic_upsert(spark: SparkSession, table: str) -> DataFrame:
@@ -133,16 +155,23 @@ def run_load_monitor(
             F.min("fl_date").alias("min_fl_date"), F.max("fl_date").alias("max_fl_date"),
         )
 
-    return run_to_completion(legs.writeStream.outputMode("append").foreachBatch(epoch_writer(table, partials)), checkpoint)
+    return run_to_completion(legs.writeStream.outputMode("append").foreachBatch(
+        epoch_writer(table, partials, _legs_of_files)
+    ), checkpoint)
 
 
-def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
-    """Per delivered file: rows, distinct legs, first and last load time, first and last flight day."""
-    per_leg = read_epochs(spark, table).groupBy("source_file", "leg_id").agg(
+def _legs_of_files(log: DataFrame) -> DataFrame:
+    """Stored counts and times added up per file and leg."""
+    return log.groupBy("source_file", "leg_id").agg(
         F.sum("rows").alias("rows"), F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"), F.min("min_fl_date").alias("min_fl_date"),
-        F.max("max_fl_date").alias("max_fl_date"),
+        F.max("max_fl_date").alias("max_fl_date"), F.max("epoch").alias("epoch"),
     )
+
+
+def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
+    """Per delivered file: rows, distinct legs, first and last load time, first and last flight day."""
+    per_leg = _legs_of_files(read_epochs(spark, table))
     return per_leg.groupBy("source_file").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("legs"),
         F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"),

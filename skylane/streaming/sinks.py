@@ -1,8 +1,10 @@
-"""Epoch-versioned sinks: exactly-once results from at-least-once micro-batch delivery.
+"""Stored tables kept current by batches: exactly-once results from at-least-once delivery.
 
-Each micro-batch writes its output under ``{table}/epoch={id}`` with overwrite, so a batch replayed
-after a failure rewrites the same folder instead of adding to it. Readers fold the epochs: either
-the latest epoch per key (upserted rows) or the sum of partial aggregates (merged counters).
+Each batch writes its output under ``{table}/batches/epoch={id}`` with overwrite, so a batch
+replayed after a failure rewrites the same folder instead of adding to it. Every few batches the
+table is folded: all rows so far are reduced to the current ones (the newest per key, or sums of
+partial aggregates) under ``{table}/folded/epoch={id}``. Readers take the last complete fold and
+the batches after it, so what they read follows the table's size and not its history.
 """
 
 from __future__ import annotations
@@ -12,27 +14,67 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skylane.sources.files import path_exists
 
-def epoch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function writing each (optionally transformed) batch to its epoch folder."""
+#: Batches between two folds of a table.
+FOLD_EVERY = 10
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def epoch_writer(table: str, transform: Fold | None = None, fold: Fold | None = None, every: int = FOLD_EVERY):
+    """A foreachBatch function writing each (optionally transformed) batch to its epoch folder.
+
+    ``fold`` reduces stored rows, with their ``epoch``, to the current ones in the same columns.
+    """
+    root = table.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{table.rstrip('/')}/epoch={epoch_id}")
+        out.write.mode("overwrite").parquet(f"{root}/batches/epoch={epoch_id}")
+        if fold and epoch_id % every == every - 1:
+            current = fold(read_epochs(batch.sparkSession, root, before=epoch_id))
+            current.withColumnRenamed("epoch", "_epoch").write.mode("overwrite").parquet(f"{root}/folded/epoch={epoch_id}")
 
     return write
 
 
-def read_epochs(spark: SparkSession, table: str) -> DataFrame:
-    """All epochs of an epoch-versioned table, with the ``epoch`` column."""
-    return spark.read.parquet(table)
+def _folds(spark: SparkSession, root: str) -> list[int]:
+    """Epochs of the complete folds: those whose folder holds the writer's success mark."""
+    if not path_exists(spark, f"{root}/folded"):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/folded")
+    names = [s.getPath().getName() for s in folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)]
+    return [int(n.removeprefix("epoch=")) for n in names if path_exists(spark, f"{root}/folded/{n}/_SUCCESS")]
+
+
+def read_epochs(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Rows of the last fold and of all later batches, with the ``epoch`` that each came from.
+
+    ``before`` passes over folds of that epoch and later ones, so that a replayed fold starts from
+    the same rows.
+    """
+    root = table.rstrip("/")
+    last = max((e for e in _folds(spark, root) if before is None or e < before), default=-1)
+    batches = spark.read.option("basePath", f"{root}/batches").parquet(f"{root}/batches").where(F.col("epoch") > last)
+    if before is not None:
+        batches = batches.where(F.col("epoch") <= before)
+    if last < 0:
+        return batches
+    return spark.read.parquet(f"{root}/folded/epoch={last}").withColumnRenamed("_epoch", "epoch").unionByName(batches)
+
+
+def newest(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """The row with the greatest ``version`` of each ``key``; equal versions are copies."""
+    return rows.groupBy(key).agg(F.max_by(F.struct(*[c for c in rows.columns if c != key]), version).alias("_v")).select(
+        key, "_v.*"
+    )
 
 
-def latest_by_key(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each key's most recent epoch (keys compare null-safely, as group keys do)."""
-    log = read_epochs(spark, table)
     last = F.max("epoch").over(Window.partitionBy(*keys))
-    return log.withColumn("_last", last).where(F.col("epoch") == F.col("_last")).drop("_last", "epoch")
+    return log.withColumn("_last", last).where(F.col("epoch") == F.col("_last")).drop("_last")
 
 
 def run_to_completion(stream_writer, checkpoint: str):
