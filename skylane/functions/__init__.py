@@ -6,7 +6,7 @@ from skylane.functions.clock import (
     is_valid_clock,
     minutes_between_clocks,
 )
-from skylane.functions.dates import month_start, safe_divide, strict_date, utc_date
+from skylane.functions.dates import safe_divide, strict_date, utc_date
 from skylane.functions.names import (
     DATA_SOURCE_LABELS,
     DOMESTIC_SOURCES,
@@ -27,7 +27,6 @@ __all__ = [
     "data_source_label",
     "is_valid_clock",
     "minutes_between_clocks",
-    "month_start",
     "safe_divide",
     "strict_date",
     "utc_date",

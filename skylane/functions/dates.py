@@ -26,10 +26,3 @@ def safe_divide(num: Column | str, den: Column | str) -> Column:
     n = F.col(num) if isinstance(num, str) else num
     d = F.col(den) if isinstance(den, str) else den
     return F.try_divide(n.cast("double"), d.cast("double"))
-
-
-def month_start(year: Column | str, month: Column | str) -> Column:
-    """First day of a (year, month) pair as a date."""
-    y = F.col(year) if isinstance(year, str) else year
-    m = F.col(month) if isinstance(month, str) else month
-    return F.make_date(y, m, F.lit(1))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +28,3 @@ def domestic(segments: DataFrame, column: str = "data_source", sources: Iterable
 def operated(legs: DataFrame, flag: str = "cancelled") -> DataFrame:
     """Legs that flew: cancellation flag exactly 0."""
     return legs.where(F.col(flag) == 0)
-
-
-def split_periods(
-    df: DataFrame, early: Iterable[int] = (2018, 2019), late: Iterable[int] = (2020, 2021), year: str = "YEAR"
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the early and of the late years; rows of any other year are in neither."""
-    return df.where(F.col(year).isin(*early)), df.where(F.col(year).isin(*late))

@@ -205,7 +205,7 @@ def traffic_cases_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_vs_case_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin state and month of 2020-2021: mean departure delay beside mean case density."""
-    legs = current_legs(spark, data_dir).where((F.col("cancelled") == 0) & F.col("year").isin(2020, 2021))
+    legs = current_legs(spark, data_dir, F.col("year").isin(2020, 2021)).where(F.col("cancelled") == 0)
     delays = legs.groupBy(F.col("origin_state_abr").alias("state"), "year", "month").agg(
         F.count(F.lit(1)).alias("legs"), F.avg("dep_delay").alias("mean_dep_delay")
     )

@@ -9,25 +9,35 @@ reports filter on rank() so Spark can cut each group to its top rows before the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylane.functions import clock_delay, clock_minutes, is_valid_clock, minutes_between_clocks, utc_date
+from skylane.functions import clock_delay, is_valid_clock, minutes_between_clocks, utc_date
 from skylane.operators.filters import CLOCK_COLUMNS
+from skylane.operators.sampling import stratified_sample
 from skylane.operators.versions import current_versions, distinct_versions
 from skylane.sources.tables import read_table
 
 CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay"]
 
 
-def current_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every leg: the row with the latest loaded_at per leg_id."""
-    return current_versions(read_table(spark, data_dir, "flight_legs"), "leg_id", "loaded_at")
+def current_legs(spark: SparkSession, data_dir: str, period: Column | None = None) -> DataFrame:
+    """The current version of every leg: the row with the latest loaded_at per leg_id.
+
+    ``period``, a condition on the flight's date, keeps the current legs that meet it. A restated
+    leg may have moved, so the condition can't pass below the choice of versions; instead, only
+    legs with any version in the period are looked at. This suits short periods.
+    """
+    legs = read_table(spark, data_dir, "flight_legs")
+    if period is None:
+        return current_versions(legs, "leg_id", "loaded_at")
+    inside = legs.where(period).select("leg_id").distinct()
+    return current_versions(legs.join(inside, "leg_id", "left_semi"), "leg_id", "loaded_at").where(period)
 
 
-def operated_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current legs that flew (cancelled = 0)."""
-    return current_legs(spark, data_dir).where(F.col("cancelled") == 0)
+def operated_legs(spark: SparkSession, data_dir: str, period: Column | None = None) -> DataFrame:
+    """Current legs that flew (cancelled = 0), of a ``period`` if given."""
+    return current_legs(spark, data_dir, period).where(F.col("cancelled") == 0)
 
 
 def _count_if(cond) -> F.Column:
@@ -221,13 +231,13 @@ def hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     agg = counts.groupBy("op_unique_carrier", "year").agg(
         F.sum("n").alias("departures"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.sum(F.pow("n", F.lit(2))).alias("_sq"),
         F.min_by("origin", F.struct(-F.col("n"), F.col("origin"))).alias("top_airport"),
         F.max("n").alias("_top"),
     )
     return agg.select(
         "op_unique_carrier", "year", "departures",
-        (F.col("_sq") / (F.col("departures") * F.col("departures"))).alias("hhi"),
+        (F.col("_sq") / F.pow("departures", F.lit(2))).alias("hhi"),
         "top_airport",
         (F.col("_top") / F.col("departures")).alias("top_share"),
     )
@@ -235,7 +245,7 @@ def hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_april_2020_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operated departures per airport in April 2020 against April 2019."""
-    legs = operated_legs(spark, data_dir).where((F.col("month") == 4) & F.col("year").isin(2019, 2020))
+    legs = operated_legs(spark, data_dir, (F.col("month") == 4) & F.col("year").isin(2019, 2020))
     counts = legs.groupBy("origin_airport_id").agg(
         _count_if(F.col("year") == 2019).alias("departures_2019"),
         _count_if(F.col("year") == 2020).alias("departures_2020"),
@@ -243,7 +253,7 @@ def airport_april_2020_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = read_table(spark, data_dir, "airports").select(
         F.col("airport_id").alias("origin_airport_id"), F.col("state_abr")
     )
-    joined = counts.join(F.broadcast(airports), "origin_airport_id", "left")
+    joined = counts.join(airports, "origin_airport_id", "left")
     return joined.select(
         "origin_airport_id", "state_abr", "departures_2019", "departures_2020",
         F.try_divide(F.col("departures_2020").cast("double"), F.col("departures_2019")).alias("ratio"),
@@ -425,17 +435,10 @@ def segment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flight_clock_minutes(legs: DataFrame) -> DataFrame:
-    """Legs with their four clock times as minutes of the day (null when invalid)."""
-    return legs.withColumns({f"{c}_min": clock_minutes(c) for c in CLOCK_COLUMNS})
-
-
 SAMPLE_COLUMNS = ["leg_id", "op_unique_carrier", "year", "month", "fl_date", "origin", "dest", "arr_delay", "cancelled"]
 
 
 def stratified_leg_sample(spark: SparkSession, data_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """A reproducible one-percent sample of current legs, exact per carrier and month stratum."""
-    from skylane.operators.sampling import stratified_sample
-
     legs = current_legs(spark, data_dir).select(*SAMPLE_COLUMNS)
     return stratified_sample(legs, ["op_unique_carrier", "year", "month"], "leg_id", fraction, seed)

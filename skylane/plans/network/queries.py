@@ -31,7 +31,7 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_hop_distance(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
     """Fewest flights from the year's busiest departure airport to every reachable airport."""
-    legs = operated_legs(spark, data_dir).where(F.col("year") == year)
+    legs = operated_legs(spark, data_dir, F.col("year") == year)
     busiest = (
         legs.groupBy("origin_airport_id").agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.col("n").desc(), F.col("origin_airport_id").asc())
@@ -99,8 +99,8 @@ def earliest_arrival_paths(
 ) -> DataFrame:
     """Earliest reach of every airport on ``day`` from ``start`` (default: that day's busiest origin)."""
     d = F.lit(str(day)).cast("date")
-    legs = operated_legs(spark, data_dir).where(
-        (F.col("fl_date") == d) & is_valid_clock("dep_time") & is_valid_clock("arr_time")
+    legs = operated_legs(spark, data_dir, F.col("fl_date") == d).where(
+        is_valid_clock("dep_time") & is_valid_clock("arr_time")
     ).select(
         "origin", "dest",
         clock_minutes("dep_time", midnight_as=1440).alias("dep_min"),

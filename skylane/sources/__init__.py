@@ -8,12 +8,11 @@ from skylane.sources.files import (
     register_csv_table,
     write_csv_table,
 )
-from skylane.sources.tables import TABLES, feed_rows, flatten_feed, read_table
+from skylane.sources.tables import TABLES, flatten_feed, read_table
 
 __all__ = [
     "TABLES",
     "TIMESTAMP_FORMAT",
-    "feed_rows",
     "files_named",
     "flatten_feed",
     "read_delivered_csv",

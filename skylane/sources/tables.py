@@ -28,17 +28,3 @@ def flatten_feed(state_daily: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name).alias(name))
     return state_daily.select(*cols)
-
-
-def feed_rows(state_daily: DataFrame) -> DataFrame:
-    """Feed columns the analyses read, from the nested table: date, state and a few measures."""
-    return state_daily.select(
-        "date",
-        "state",
-        F.col("actuals.cases").alias("cases"),
-        F.col("actuals.deaths").alias("deaths"),
-        F.col("actuals.newCases").alias("new_cases"),
-        F.col("actuals.newDeaths").alias("new_deaths"),
-        F.col("metrics.caseDensity").alias("case_density"),
-        F.col("metrics.vaccinationsCompletedRatio").alias("completed_ratio"),
-    )
