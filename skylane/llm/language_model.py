@@ -3,20 +3,16 @@
 The chance of a word after its predecessor mixes three estimates: how often the pair occurred
 (divided by the predecessor's count), how often the word occurred, and an even spread. The
 mixture depends on how often the predecessor was seen, in buckets of doubling counts. Its weights
-are learned by expectation-maximisation on training texts that were left out of the counts.
+are learned by expectation-maximisation on texts whose own words are deleted from the counts.
 
-Words above a fixed share of all tokens are told apart in pairs; all others form one class within
-which a word's own count decides. So there are at most 1 / share such words, the table of pairs
-has a bound that doesn't depend on the corpus, and word counts of any number are looked up by a
-join, never broadcast.
+Every word and every pair of the corpus is counted. Documents are dealt into blocks of bounded
+size. A block sends each of its different words and pairs once, as sorted 64-bit codes cut into
+ranges; the totals of a range are added up in one task and return in the order they were sent.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +24,13 @@ from skylane.llm.near_copies import LOWER
 from skylane.llm.texts import slices
 from skylane.session import cut_lineage
 
-#: Words above this share of all tokens are told apart in pairs, at most 1 / SHARE of them.
-SHARE = 0.001
 END = b""
-#: Different words that a task counts before it passes them on.
-POOL = 1_000_000
+#: An odd factor. Codes of words are odd, so those of pairs (odd times odd plus odd) are even.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: One block in so many serves to learn the mixture.
+TUNING = 10
+#: Steps per doubling to which estimates are rounded while the mixture is learned, and the step for 0.
+STEPS, NEVER = 2, -1000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -40,178 +38,185 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(LOWER).split(), END]
 
 
-def word_code(word: bytes) -> int:
-    """The 64-bit number that stands for a word."""
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte plane by byte plane, which compresses well where they are small."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n): how often each word occurs in column ``text``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-        def out() -> pa.RecordBatch:
-            codes = pa.array(map(word_code, counts), pa.int64())
-            return pa.RecordBatch.from_arrays([codes, pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-        for part in slices(batches, 0):
-            for text in part.column(0).to_pylist():
-                counts.update(tokens(text))
-            if len(counts) > POOL:
-                yield out()
-                counts.clear()
-        yield out()
+@dataclass
+class Grams:
+    """The words and pairs of a block of texts. A text begins after an end mark."""
 
-    return texts.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    codes: np.ndarray  # different codes, sorted
+    words: np.ndarray  # place in ``codes`` of each token
+    pairs: np.ndarray  # and of each token with its predecessor
+    sizes: np.ndarray  # tokens of each text
 
+    @classmethod
+    def of(cls, texts: pa.Table) -> Grams:
+        known: dict[bytes, int] = {}
+        found = []
+        for part in slices(texts.select(["text"]).to_batches(), 0):
+            for text in part.column(0).to_pylist():
+                words = tokens(text)
+                known.update((w, xxhash.xxh64_intdigest(w) | 1) for w in {*words}.difference(known))
+                found.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+        words = np.concatenate(found)
+        # Each text ends with the end mark, so the token before a text's first one is an end mark too.
+        codes, places = np.unique(np.concatenate([words, np.roll(words, 1) * MIX + words]), return_inverse=True)
+        return cls(codes, places[: len(words)], places[len(words) :], np.array([len(f) for f in found]))
 
-def count_pairs(texts: DataFrame, classes: dict[int, int]) -> np.ndarray:
-    """Counts of neighbouring word classes in ``text``: [tune][class before][class].
 
-    A text begins after an end mark. ``tune`` tells the texts left out for tuning. The table is as
-    small as ``classes``, so each task adds up its own and passes on its filled cells.
-    """
-    size = len(classes) + 1
+def count_grams(blocks: DataFrame, ranges: int) -> DataFrame:
+    """Totals over the texts to learn from, for every block and range of codes.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        cells = np.zeros(2 * size * size, np.int64)
-        for part in slices(batches, 0):
-            for text, tune in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                c = _classes(tokens(text), classes, known)
-                np.add.at(cells, (int(tune) * size + np.r_[c[-1], c[:-1]]) * size + c, 1)
-        at = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(cells[at], pa.int64())], names=["cell", "n"])
-
-    found = texts.select("text", "tune").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(2 * size * size)
-    table[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return table.reshape(2, size, size)
-
-
-def _classes(words: list[bytes], classes: dict[int, int], known: dict[bytes, int]) -> np.ndarray:
-    """Class of each word; 0 for all that aren't frequent. ``known`` remembers words by their text."""
-    if len(known) > POOL:
-        known.clear()
-    new = {*words}.difference(known)
-    known.update(zip(new, [classes.get(word_code(w), 0) for w in new], strict=True))
-    return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-
-
-def estimates(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts of pairs: shares after each class, shares overall, and each class's bucket.
-
-    After a class that never came before another, the shares are those overall; without any pairs
-    they are even.
+    Returns (range, block, totals, tokens, different): ``totals`` are packed in the order of the
+    block's codes in that range. ``tokens`` and ``different`` count words, on one row per range.
     """
-    before, overall = pairs.sum(axis=1), pairs.sum(axis=0)
-    overall = overall / overall.sum() if overall.any() else np.full(len(overall), 1 / len(overall))
-    after = np.where(before[:, None] > 0, pairs / np.maximum(1, before)[:, None], overall)
-    return after, overall, np.log2(before + 1).astype(int)
-
+    def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        grams = Grams.of(texts)
+        learn = np.repeat(texts.column("learn").to_numpy(), grams.sizes)
+        counts = np.bincount(np.r_[grams.words[learn], grams.pairs[learn]], minlength=len(grams.codes))
+        of = (grams.codes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+        cuts = [slice(a, b) for a, b in zip(starts, np.r_[starts[1:], len(of)], strict=True)]
+        return pa.table({
+            "range": pa.array(of[starts].astype(np.int64)), "block": pa.array([key[0].as_py()] * len(cuts), pa.int64()),
+            "codes": pa.array([packed(np.diff(grams.codes[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
+            "counts": pa.array([packed(counts[c]) for c in cuts], pa.binary()),
+        })
+
+    def add_up(sent: pa.Table) -> pa.Table:
+        codes = [np.cumsum(unpacked(c.as_py(), np.uint64), dtype=np.uint64) for c in sent.column("codes")]
+        different, at = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.zeros(len(different), np.int64)
+        np.add.at(totals, at, np.concatenate([unpacked(c.as_py()) for c in sent.column("counts")]))
+        words = totals[different & np.uint64(1) == 1]
+        back = np.split(totals[at], np.cumsum([len(c) for c in codes])[:-1])
+        once = [0] * (len(codes) - 1)
+        return pa.table({
+            "range": sent.column("range"), "block": sent.column("block"), "totals": pa.array(map(packed, back), pa.binary()),
+            "tokens": pa.array([int(words.sum()), *once], pa.int64()),
+            "different": pa.array([int(np.count_nonzero(words)), *once], pa.int64()),
+        })
+
+    sent = blocks.groupBy("block").applyInArrow(send, "range bigint, block bigint, codes binary, counts binary")
+    return sent.groupBy("range").applyInArrow(
+        add_up, "range bigint, block bigint, totals binary, tokens bigint, different bigint"
+    )
 
-def learn_mixture(kept: np.ndarray, left_out: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Weights [bucket of the class before] of (pair, word, even) by expectation-maximisation.
 
-    ``left_out`` counts pairs in texts that ``kept`` hasn't seen. Every bucket begins with even
-    weights and one observation of each estimate, which unseen buckets stay with.
+@dataclass
+class Estimates:
+    """Per token: its count, and its chance by pair and by word alone, with its predecessor's bucket."""
+
+    count: np.ndarray
+    pair: np.ndarray
+    word: np.ndarray
+    bucket: np.ndarray
+
+    @classmethod
+    def of(cls, grams: Grams, counts: pa.Table, total: int, without_own: bool = False) -> Estimates:
+        """From a block's totals; ``without_own`` deletes each text's own words from them.
+
+        After a word that was never seen, the chance by pair is that of the word alone.
+        """
+        every = np.concatenate([unpacked(c.as_py()) for c in counts.sort_by("range").column("totals")])
+        word, pair, size = every[grams.words], every[grams.pairs], np.int64(total)
+        if without_own:
+            text = np.repeat(np.arange(len(grams.sizes)) * len(grams.codes), grams.sizes)
+            for seen, places in ((word, grams.words), (pair, grams.pairs)):
+                _, at, own = np.unique(text + places, return_inverse=True, return_counts=True)
+                seen -= np.minimum(seen, own[at])
+            size = total - np.repeat(grams.sizes, grams.sizes)
+        before = np.roll(word, 1)
+        alone = word / np.maximum(1, size)
+        return cls(word, np.where(before > 0, pair / np.maximum(1, before), alone), alone, np.log2(before + 1).astype(int))
+
+
+def learn_mixture(bucket: np.ndarray, chances: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Weights [bucket] of (pair, word, even) by expectation-maximisation.
+
+    ``n`` tokens had the three ``chances``, up to a common factor. Every bucket begins with one
+    observation of each estimate, which unseen buckets stay with.
     """
-    after, overall, bucket = estimates(kept)
-    parts = np.stack([after, np.broadcast_to(overall, after.shape), np.full(after.shape, 1 / len(overall))])
     weights = np.full((64, 3), 1 / 3)
     for _ in range(rounds):
-        mixed = weights[bucket].T[:, :, None] * parts
-        credit = (mixed * (left_out / mixed.sum(axis=0))).sum(axis=2)
+        mixed = weights[bucket] * chances
         total = np.ones((64, 3))
-        np.add.at(total, bucket, credit.T)
+        np.add.at(total, bucket, mixed * (n / mixed.sum(axis=1))[:, None])
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 
 
-@dataclass
-class WordModel:
-    """What scoring needs besides word counts; its size is bounded by the number of frequent words."""
-
-    total: int  # tokens
-    different: int  # different tokens
-    classes: dict[int, int]  # class of each frequent word
-    chances: np.ndarray  # log10 chance of [class before][class]
-    rare_total: int  # tokens that aren't frequent words, and one for each different one and for unseen words
-
-    def scores(self, words: list[bytes], counts: np.ndarray, classes: np.ndarray) -> tuple[int, int, float, float]:
-        """Tokens, known ones, and log10 chance of the text by single words and by the model."""
-        alone = np.log10(counts + 1.0)
-        rare = classes == 0
-        score = self.chances[np.r_[classes[-1], classes[:-1]], classes].sum() + (alone[rare] - np.log10(self.rare_total)).sum()
-        base = alone.sum() - len(words) * np.log10(self.total + self.different + 1)
-        return len(words), int(np.count_nonzero(counts)), float(base), float(score)
-
-
-def fit_model(training: DataFrame, tuning: Column) -> tuple[WordModel, DataFrame]:
-    """The model of column ``text`` of ``training``, and the counts (word, n) of all its words."""
-    counts = cut_lineage(count_words(training))
-    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = counts.where(F.col("n") >= SHARE * total).orderBy("word").collect()
-    classes = {r.word: i for i, r in enumerate(frequent, 1)}
-    pairs = count_pairs(training.withColumn("tune", tuning), classes)
-    weights = learn_mixture(pairs[0], pairs[1])
-    after, overall, bucket = estimates(pairs.sum(axis=0))
-    w = weights[bucket]
-    chances = np.log10(w[:, :1] * after + w[:, 1:2] * overall + w[:, 2:] / len(overall))
-    rare = total - sum(r.n for r in frequent) + different - len(frequent) + 1
-    return WordModel(total, different, classes, chances, rare), counts
-
-
-def scored(
-    docs: DataFrame, model: WordModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    block_bytes: int = 16 << 20,
+def fit_mixture(blocks: DataFrame, counts: DataFrame, total: int, different: int) -> np.ndarray:
+    """Mixture weights from the texts to learn from in one block of ``TUNING``, and in the first block.
+
+    The tokens' chances are rounded to steps and counted, so that a table of bounded size reaches
+    Spark's driver however many tokens there are.
+    """
+    def count(texts: pa.Table, found: pa.Table) -> pa.Table:
+        grams = Grams.of(texts)
+        seen = Estimates.of(grams, found, total, without_own=True)
+        with np.errstate(divide="ignore"):
+            steps = [np.round(STEPS * np.log2(p * (different + 1))) for p in (seen.pair, seen.word)]
+        pair, word = (np.where(np.isinf(s), NEVER, s).astype(np.int64) for s in steps)
+        learn = np.repeat(texts.column("learn").to_numpy(), grams.sizes)
+        rows = pa.table({"bucket": seen.bucket[learn], "pair": pair[learn], "word": word[learn]})
+        return rows.group_by(["bucket", "pair", "word"]).aggregate([([], "count_all")]).rename_columns(["bucket", "pair", "word", "n"])
+
+    first = counts.agg(F.min("block")).first()[0]
+    chosen = (F.pmod(F.xxhash64("block"), F.lit(TUNING)) == 0) | (F.col("block") == first)
+    found = blocks.where(chosen).groupBy("block").cogroup(counts.where(chosen).groupBy("block")).applyInArrow(
+        count, "bucket bigint, pair bigint, word bigint, n bigint"
+    ).groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    steps = found[["pair", "word"]].to_numpy(float)
+    chances = np.c_[np.where(steps == NEVER, 0, 2 ** (steps / STEPS)), np.ones(len(steps))]
+    return learn_mixture(found["bucket"].to_numpy(int), chances, found["n"].to_numpy(float))
+
+
+def language_scores(
+    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20,
 ) -> DataFrame:
-    """(id, n_tokens, n_known, base_score, score) for every row's whole text; null counts as empty.
+    """Score every row's whole text under a model of the rows where ``learn`` is true.
 
-    Documents are dealt into blocks of about ``block_bytes`` of text. Each block asks once for each
-    of its different words, the words are joined with their counts, and the answers meet the
-    block's texts in one task.
+    Returns (id, n_tokens, n_known, train_tokens, base_score, score). Scores are log10 chances of
+    the text: ``base_score`` by single words with one added to every count, ``score`` by the model.
+    A null text counts as empty, which is the end mark alone. Rows with equal or null ids are
+    scored like any others. Without rows to learn from, every word is equally likely.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 + size // block_bytes)).alias("block")
-    blocks = docs.select(block, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-
-    def ask(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        words: set[bytes] = set()
-        for text in table.column("text"):
-            words.update(tokens(text.as_py()))
-        codes = pa.array(map(word_code, words), pa.int64())
-        return pa.table({"block": pa.array([key[0].as_py()] * len(codes), pa.int64()), "word": codes})
-
-    def answer(texts: pa.Table, found: pa.Table) -> pa.Table:
-        codes, n = found.column("word").to_numpy(), found.column("n").to_numpy()
-        order = np.argsort(codes)
-        codes, n = np.r_[codes[order], np.iinfo(np.int64).max], np.r_[n[order], 0]
-        known: dict[bytes, int] = {}
-        of, kind = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        rows = []
-        for part in slices(texts.select(["text"]).to_batches(), 0):
-            listed = [tokens(t) for t in part.column(0).to_pylist()]
-            new = [*{w for words in listed for w in words}.difference(known)]
-            if new:
-                asked = np.fromiter(map(word_code, new), np.int64, len(new))
-                at = np.searchsorted(codes[:-1], asked)
-                of = np.r_[of, np.where(codes[at] == asked, n[at], 0)]
-                kind = np.r_[kind, np.fromiter(map(model.classes.get, asked.tolist(), repeat(0)), np.int64, len(new))]
-                known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            for words in listed:
-                at = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-                rows.append(model.scores(words, of[at], kind[at]))
-        columns = [*zip(*rows)] or [(), (), (), ()]
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        return pa.Table.from_arrays(
-            [texts.column("id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-            names=[id_col, "n_tokens", "n_known", "base_score", "score"],
-        )
-
-    asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, word bigint")
-    found = asked.join(counts, "word")
+    many = 1 + size // block_bytes
+    blocks = docs.select(
+        F.pmod(F.xxhash64(id_col, text_col), F.lit(many)).alias("block"), F.col(id_col).alias("id"),
+        F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
+    )
+    counts = cut_lineage(count_grams(blocks, many))
+    total, different = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different")]).first()
+    weights = fit_mixture(blocks, counts, total, different)
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        grams = Grams.of(texts)
+        seen = Estimates.of(grams, found, total)
+        w = weights[seen.bucket]
+        if total:
+            chance = w[:, 0] * seen.pair + w[:, 1] * seen.word + w[:, 2] / (different + 1)
+        else:
+            chance = np.ones(len(w))
+        starts = np.cumsum(grams.sizes) - grams.sizes
+        base = np.log10((seen.count + 1) / (total + different + 1))
+        return pa.table({
+            id_col: texts.column("id"), "n_tokens": pa.array(grams.sizes, pa.int64()),
+            "n_known": pa.array(np.add.reduceat((seen.count > 0).astype(np.int64), starts)),
+            "train_tokens": pa.array([total] * len(starts), pa.int64()),
+            "base_score": pa.array(np.add.reduceat(base, starts)), "score": pa.array(np.add.reduceat(np.log10(chance), starts)),
+        })
+
     kind = docs.schema[id_col].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        answer, f"`{id_col}` {kind}, n_tokens bigint, n_known bigint, base_score double, score double"
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        score, f"`{id_col}` {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )

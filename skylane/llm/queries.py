@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skylane.llm.exact_copies import exact_copies
 from skylane.llm.language_id import fit_languages, identified
-from skylane.llm.language_model import fit_model, scored
+from skylane.llm.language_model import language_scores
 from skylane.llm.main_text import extracted_pages
 from skylane.llm.near_copies import near_copies
 from skylane.llm.personal_data import personal_data
@@ -81,12 +81,9 @@ def _remainder(divisor: int) -> Column:
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every document under a word model learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
-    tuning = F.coalesce(_remainder(70) % 10 == 0, F.lit(False))
-    model, counts = fit_model(docs.where(~held_out), tuning)
-    return scored(docs, model, counts).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"),
-        "base_score", "score",
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False)).alias("held_out")
+    return language_scores(docs, ~held_out).select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 
 

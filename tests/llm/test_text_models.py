@@ -1,13 +1,15 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from skylane.llm import language_model
 from skylane.llm.language_id import fit_languages, identified
-from skylane.llm.language_model import fit_model, scored, tokens
+from skylane.llm.language_model import END, language_scores, tokens
 from skylane.llm.main_text import extracted_pages, main_text
 from skylane.llm.token_matrices import best_fit_decreasing, token_matrices, write_token_matrices
 from tests.llm.odd_rows import documents, odd_documents
@@ -38,24 +40,38 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
     assert {r.lang_pred for r in identified(table(2), none, ["text"]).collect()} == {"und"}
 
 
-def test_word_scores_match_counts_and_chances_add_up(spark):
+def _plain_scores(texts, learned, weights):
+    """(base_score, score) of each text from counts in plain dictionaries."""
+    words, pairs = Counter(), Counter()
+    for t in learned:
+        words.update(tokens(t))
+        pairs.update(zip([END, *tokens(t)], tokens(t)))
+    total, different = sum(words.values()), len(words)
+    for t in texts:
+        base = score = 0
+        for before, w in zip([END, *tokens(t)], tokens(t)):
+            alone = words[w] / total
+            after = pairs[before, w] / words[before] if words[before] else alone
+            mix = weights[int(np.log2(words[before] + 1))]
+            base += np.log10((words[w] + 1) / (total + different + 1))
+            score += np.log10(mix @ [after, alone, 1 / (different + 1)])
+        yield base, score
+
+
+def test_word_scores_match_plain_counts_of_all_pairs(spark, monkeypatch):
     rng = random.Random(4)
-    texts = [" ".join(rng.choices(["the", "of", "Red", "fox", "x", "y9"], [9, 8, 5, 3, 1, 1], k=30)) for _ in range(200)]
-    docs = documents(spark, texts)
-    model, counts = fit_model(docs, F.col("doc_id") % 5 == 0)
-    every = [w for t in texts for w in tokens(t)]
-    count = {w: every.count(w) for w in {*every}}
-    assert (model.total, model.different) == (len(every), len(count))
-    assert {r.n for r in counts.collect()} == {*count.values()}
-    assert np.allclose((10**model.chances).sum(axis=1), 1)
-    new = documents(spark, ["the fox unseen", None, "", "THE of", "the fox unseen"])
-    for size in (1, 1 << 24):
-        rows = sorted(scored(new, model, counts, block_bytes=size).collect())
-        assert [(r.n_tokens, r.n_known) for r in rows] == [(4, 3), (1, 1), (1, 1), (3, 3), (4, 3)]
-        for r, t in zip(rows, ["the fox unseen", "", "", "THE of", "the fox unseen"]):
-            base = sum(np.log10((count.get(w, 0) + 1) / (len(every) + len(count) + 1)) for w in tokens(t))
-            assert r.base_score == pytest.approx(base)
-            assert r.score < 0
+    weights = np.array([[k + 1, 2, 1] for k in range(64)]) / np.array([[k + 4] for k in range(64)])
+    monkeypatch.setattr(language_model, "fit_mixture", lambda *_: weights)
+    texts = [" ".join(rng.choices(["the", "of", "Red", "fox", "x", "y9"], [9, 8, 5, 3, 1, 1], k=30)) for _ in range(60)]
+    new = ["the fox unseen", "", "THE of", "unseen unseen the"]
+    docs = documents(spark, [*texts, *new])
+    for size in (100, 1 << 24):
+        rows = sorted(language_scores(docs, F.col("doc_id").isin([r.doc_id for r in docs.collect()[:60]]), block_bytes=size).collect())
+        want = _plain_scores([*texts, *new], texts, weights)
+        assert {r.train_tokens for r in rows} == {60 * 31}
+        assert [(r.n_tokens, r.n_known) for r in rows[-4:]] == [(4, 3), (1, 1), (3, 3), (4, 2)]
+        for r, (base, score) in zip(rows, want, strict=True):
+            assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
 
 
 def test_pairs_improve_scores_of_texts_left_out(spark):
@@ -68,18 +84,18 @@ def test_pairs_improve_scores_of_texts_left_out(spark):
             at = (at * 7 + 3) % 20 if rng.random() < 0.9 else rng.randrange(20)
         return " ".join(out)
 
-    model, counts = fit_model(documents(spark, [text() for _ in range(300)]), F.col("doc_id") % 5 == 0)
-    rows = scored(documents(spark, [text() for _ in range(50)]), model, counts).collect()
+    docs = documents(spark, [text() for _ in range(350)])
+    rows = language_scores(docs, F.col("doc_id") % 7 != 2).where("doc_id % 7 = 2").collect()
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)
 
 
 def test_word_model_takes_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
-    model, counts = fit_model(docs, F.lit(False))
-    assert scored(docs, model, counts).count() == docs.count()
-    model, counts = fit_model(docs.where("false"), F.lit(False))
-    assert scored(docs, model, counts).where("n_known = 0").count() == docs.count()
-    assert scored(docs.where("false"), model, counts).count() == 0
+    for size in (1, 1 << 24):
+        assert language_scores(docs, F.lit(True), block_bytes=size).count() == docs.count()
+    unlearned = language_scores(docs, F.lit(False)).collect()
+    assert len(unlearned) == docs.count() and {(r.n_known, r.base_score) for r in unlearned} == {(0, 0)}
+    assert language_scores(docs.where("false"), F.lit(True)).count() == 0
 
 
 PARAGRAPH = "This is a sentence of the article, and it has a few words; so it counts. "
