@@ -12,6 +12,7 @@ ranges; the totals of a range are added up in one task and return in the order t
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,12 +40,12 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers byte plane by byte plane, which compresses well where they are small."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compressed 64-bit numbers, byte plane by byte plane: small ones have planes of zeros."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 @dataclass
@@ -180,7 +181,7 @@ def fit_mixture(blocks: DataFrame, counts: DataFrame, total: int, different: int
 
 
 def language_scores(
-    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20,
+    docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Score every row's whole text under a model of the rows where ``learn`` is true.
 
