@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylane.llm.near_copies import LOWER
-from skylane.llm.texts import slices
+from skylane.llm.texts import map_texts, slices
 from skylane.session import cut_lineage
 
 END = b""
@@ -34,9 +34,13 @@ TUNING = 10
 STEPS, NEVER = 2, -1000
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-case words of a text and the end mark."""
-    return [*(text or "").encode("utf-8", "surrogatepass").translate(LOWER).split(), END]
+def lowered(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass").translate(LOWER)
+
+
+def tokens(text: bytes) -> list[bytes]:
+    """Words of a lower-case text and the end mark."""
+    return [*text.split(), END]
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -63,7 +67,7 @@ class Grams:
         found = []
         for part in slices(texts.select(["text"]).to_batches(), 0):
             for text in part.column(0).to_pylist():
-                words = tokens(text)
+                words = tokens(zlib.decompress(text))
                 known.update((w, xxhash.xxh64_intdigest(w) | 1) for w in {*words}.difference(known))
                 found.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
         words = np.concatenate(found)
@@ -192,9 +196,14 @@ def language_scores(
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     many = 1 + size // block_bytes
-    blocks = docs.select(
+    dealt = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(many)).alias("block"), F.col(id_col).alias("id"),
-        F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"),
+        F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("whole"),
+    )
+    # The texts are shuffled for counting and again for scoring, so they travel compressed.
+    blocks = map_texts(
+        dealt, "whole", ["block", "id", "learn"], [("text", "binary")],
+        lambda: lambda texts: [[zlib.compress(lowered(t), 1) for t in texts]],
     )
     counts = cut_lineage(count_grams(blocks, many))
     total, different = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different")]).first()

@@ -42,6 +42,7 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
 
 def _plain_scores(texts, learned, weights):
     """(base_score, score) of each text from counts in plain dictionaries."""
+    texts, learned = ([t.lower().encode() for t in some] for some in (texts, learned))
     words, pairs = Counter(), Counter()
     for t in learned:
         words.update(tokens(t))
