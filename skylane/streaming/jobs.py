@@ -3,7 +3,9 @@
 The on-time stream writes each batch's newest version of every leg without keeping state; the
 stored table is folded to one row per leg as it grows. Delay averages are running
 sums and counts per group, kept in state and emitted in update mode. Segment traffic is
-de-duplicated by segment_id in state, so a redelivered record is merged once. All state lives in
+de-duplicated by segment_id in state, so a redelivered record is merged once. Cancellation alerts
+recount only the airport-days that a batch touches. The public-health feed is stored without its
+repeats, and spikes are read off the stored days. All state lives in
 the checkpoint, so a restarted stream resumes where it stopped and no record is counted twice.
 No watermark is set: records arriving months late still count.
 """
@@ -12,17 +14,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skylane.functions import clean_carrier_name, clock_delay, data_source_label
+from skylane.functions import clean_carrier_name, clock_delay, data_source_label, strict_date
 from skylane.operators.filters import complete_times, domestic, not_cancelled
 from skylane.operators.joins import lookup_join
 from skylane.schemas import DELAY_CAUSES, DELAY_MONTHLY_COLUMNS, TRAFFIC_GROUP_COLUMNS, TRAFFIC_MONTHLY_COLUMNS
 from skylane.streaming.sinks import FOLD_EVERY, epoch_writer, latest_rows, newest, read_epochs, run_to_completion
 
 DELAY_KEYS = ["OP_UNIQUE_CARRIER", "YEAR", "MONTH", "DEST_STATE_NM", "ORIGIN_STATE_NM"]
+ALERT_KEYS = ["origin_airport_id", "fl_date"]
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -177,3 +180,87 @@ def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
         F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"),
         F.min("min_fl_date").alias("min_fl_date"), F.max("max_fl_date").alias("max_fl_date"),
     )
+
+
+def run_cancellation_alerts(
+    spark: SparkSession, source: str, schema: T.StructType, legs: str, alerts: str, checkpoint: str,
+    files_per_batch: int = 1,
+):
+    """Keep the cancellations of every airport and day current as leg records arrive."""
+    rows = _source(spark, source, schema, files_per_batch).select("leg_id", "loaded_at", *ALERT_KEYS, "cancelled")
+    return run_to_completion(rows.writeStream.foreachBatch(alert_writer(legs, alerts)), checkpoint)
+
+
+def alert_writer(legs: str, alerts: str, every: int = FOLD_EVERY):
+    """A function (rows, epoch) that merges leg records and recounts the airport-days they touch.
+
+    An airport-day is touched when it holds any version of an arriving leg, so a leg that a
+    restatement cancels, revives or moves to another day corrects both days.
+    """
+    merge = leg_merger(legs, every)
+    store = epoch_writer(alerts, fold=lambda log: latest_rows(log, ALERT_KEYS), every=every)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        merge(batch, epoch_id)
+        # Folds of this epoch are passed over: they no longer hold the versions just replaced.
+        store(_recounted(read_epochs(batch.sparkSession, legs, before=epoch_id), epoch_id), epoch_id)
+
+    return write
+
+
+def _recounted(versions: DataFrame, epoch_id: int) -> DataFrame:
+    """Current and cancelled legs of the airport-days that legs of one epoch are or were in."""
+    versions = versions.withColumn("place", F.struct(*ALERT_KEYS))  # null parts of a struct are equal in joins
+    arrived = versions.where(F.col("epoch") == epoch_id).select("leg_id").distinct()
+    places = versions.join(arrived, "leg_id", "left_semi").select("place").distinct()
+    affected = versions.join(places, "place", "left_semi").select("leg_id").distinct()
+    current = newest(versions.join(affected, "leg_id", "left_semi"), "leg_id", "loaded_at")
+    counts = current.groupBy("place").agg(
+        F.count(F.lit(1)).alias("legs"), F.count_if(F.col("cancelled") == 1).alias("cancelled_legs")
+    )
+    return places.join(counts, "place", "left").select("place.*", "legs", "cancelled_legs")
+
+
+def read_cancellation_alerts(
+    spark: SparkSession, alerts: str, least_cancelled: int = 10, least_share: float = 0.2
+) -> DataFrame:
+    """Airport-days on which many legs, and a large share of all legs, are cancelled at present."""
+    days = latest_rows(read_epochs(spark, alerts), ALERT_KEYS)
+    share = F.try_divide("cancelled_legs", "legs")
+    return days.where((F.col("cancelled_legs") >= least_cancelled) & (share >= least_share)).select(
+        *ALERT_KEYS, "legs", "cancelled_legs", share.alias("cancel_share")
+    )
+
+
+def run_epidemic_feed(
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1
+):
+    """Add arriving public-health feed rows to the stored feed."""
+    feed = _source(spark, source, schema, files_per_batch)
+    return run_to_completion(feed.writeStream.foreachBatch(feed_merger(table)), checkpoint)
+
+
+def feed_merger(table: str, every: int = FOLD_EVERY):
+    """A function (rows, epoch) that stores feed rows; folds keep exact repeats once."""
+    def once(log: DataFrame) -> DataFrame:
+        return log.groupBy(*[c for c in log.columns if c != "epoch"]).agg(F.max("epoch").alias("epoch"))
+
+    return epoch_writer(table, DataFrame.distinct, once, every)
+
+
+def read_epidemic_spikes(
+    spark: SparkSession, table: str, least_cases: int = 100, times: float = 2, prior_days: int = 7, least_prior: int = 4
+) -> DataFrame:
+    """State-days whose new cases exceed ``times`` the mean of the ``prior_days`` calendar days before.
+
+    The mean needs ``least_prior`` days with a value. Rows without a valid date do not count.
+    """
+    feed = read_epochs(spark, table).drop("epoch").distinct()
+    daily = feed.withColumn("day", strict_date("date")).where(F.col("day").isNotNull()).groupBy("state", "day").agg(
+        F.sum("actuals.newCases").alias("new_cases")
+    )
+    before = Window.partitionBy("state").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
+    mean = F.when(F.count("new_cases").over(before) >= least_prior, F.avg("new_cases").over(before))
+    return daily.withColumn("prior_mean", mean).where(
+        (F.col("new_cases") >= least_cases) & (F.col("new_cases") > times * F.col("prior_mean"))
+    )

@@ -3,7 +3,9 @@
 import datetime as dt
 import itertools
 
-from skylane.streaming.jobs import leg_merger, read_leg_current
+from skylane.streaming.jobs import (
+    alert_writer, feed_merger, leg_merger, read_cancellation_alerts, read_epidemic_spikes, read_leg_current,
+)
 
 
 def test_merged_legs_depend_only_on_the_records(spark, tmp_path):
@@ -32,3 +34,41 @@ def test_old_batches_are_folded(spark, tmp_path):
     folded = spark.read.parquet(f"{table}/folded/epoch=3")
     assert folded.count() == 4
     assert {r.loaded_at.day for r in folded.collect()} == {4}
+
+
+def test_alerts_follow_restated_legs(spark, tmp_path):
+    legs, alerts = str(tmp_path / "legs"), str(tmp_path / "alerts")
+    write = alert_writer(legs, alerts, every=2)
+
+    def arrive(epoch, *rows):
+        batch = spark.createDataFrame(
+            [(i, dt.datetime(2021, 2, loaded), airport, dt.date(2021, 1, day), c) for i, loaded, airport, day, c in rows],
+            "leg_id long, loaded_at timestamp, origin_airport_id long, fl_date date, cancelled double",
+        )
+        write(batch, epoch)
+        write(batch, epoch)  # replayed after a stop
+        found = read_cancellation_alerts(spark, alerts, least_cancelled=2, least_share=0.5).collect()
+        return sorted((r.origin_airport_id or 0, r.fl_date.day, r.legs, r.cancelled_legs) for r in found)
+
+    first = [(1, 1, 7, 1, 1.0), (2, 1, 7, 1, 1.0), (3, 1, 7, 1, 0.0), (4, 1, None, 1, 1.0), (5, 1, None, 1, 1.0)]
+    assert arrive(0, *first) == [(0, 1, 2, 2), (7, 1, 3, 2)]
+    # Leg 2 moves to the next day, where leg 6 is cancelled too.
+    assert arrive(1, (2, 3, 7, 2, 1.0), (6, 1, 7, 2, 1.0)) == [(0, 1, 2, 2), (7, 2, 2, 2)]
+    assert arrive(2, (1, 1, 7, 1, 1.0), (3, 2, 7, 1, 1.0)) == [(0, 1, 2, 2), (7, 1, 2, 2), (7, 2, 2, 2)]
+    # Every leg leaves the first day without an airport.
+    assert arrive(3, (4, 4, 8, 1, 0.0), (5, 4, 8, 1, 0.0)) == [(7, 1, 2, 2), (7, 2, 2, 2)]
+
+
+def test_spikes_do_not_depend_on_arrival_order(spark, tmp_path):
+    def feed(*rows):
+        return spark.createDataFrame([(s, d, (n,)) for s, d, n in rows], "state string, date string, actuals struct<newCases: int>")
+
+    week = feed(*[("NY", f"2021-01-0{d}", 60) for d in range(1, 5)], ("NY", None, 999), ("NY", "2021-02-30", 999))
+    spike = feed(("NY", "2021-01-08", 121), ("NY", "2021-01-08", 121), ("NY", "2021-01-09", 120), ("NJ", "2021-01-08", 500))
+    for name, batches in {"early": [week, spike, week], "late": [spike, week, spike]}.items():
+        table = str(tmp_path / name)
+        merge = feed_merger(table, every=2)
+        for epoch, rows in enumerate(batches):
+            merge(rows, epoch)
+        found = read_epidemic_spikes(spark, table).collect()
+        assert [(r.state, str(r.day), r.new_cases, r.prior_mean) for r in found] == [("NY", "2021-01-08", 121, 60.0)]
