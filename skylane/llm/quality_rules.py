@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylane.llm.texts import map_texts, row_key, rows_of_keys
+from skylane.llm.texts import map_texts
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -168,7 +168,8 @@ def judged(docs: DataFrame, rules: list[Rule], keep: list[str], text_col: str =
     ).withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
 
 
-def drop_poor_documents(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judged`` keeps; a row delivered twice stays once."""
-    keyed = docs.select(row_key(id_col, text_col).alias("key"), text_col)
-    return rows_of_keys(docs, judged(keyed, rules, ["key"], text_col).where("kept"), id_col, text_col)
+def drop_poor_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, repeated rows included. Columns may have any names."""
+    plain = [f"_{i}" for i in range(len(docs.columns))]
+    found = judged(docs.toDF(*plain), rules, plain, plain[docs.columns.index(text_col)])
+    return found.where("kept").select(*plain).toDF(*docs.columns)

@@ -43,7 +43,9 @@ def test_rules_learned_from_documents_keep_clean_ones(spark):
     docs = documents(spark, clean + noisy)
     labels = spark.createDataFrame([(i, int(i < 90)) for i in range(180)], "doc_id long, quality int")
     rules = fit_rules(docs, labels)
-    assert sorted(r.doc_id for r in drop_poor_documents(docs, rules).collect()) == [*range(90)]
+    kept = drop_poor_documents(docs.union(docs), rules)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(90)] * 2)  # repeated rows stay
     odd = judged(odd_documents(spark), rules, ["doc_id", "text"]).collect()
     assert len(odd) == odd_documents(spark).count()
     assert all(r.base_failed and not r.kept for r in odd if len((r.text or "").split()) < 50)
