@@ -3,9 +3,11 @@
 Text on a page is reached by a path of tags from the root. For each path, the length of its text
 and its punctuation are added up and set against the number of text nodes. Both ratios are
 smoothed along the page, fused into one score and compared with a threshold that follows from the
-page's own scores. Paths through tags that never hold an article (menus, scripts, forms and so on)
-are left out from the start. The content is then everything inside the innermost element that
-holds the selected text, so an article keeps its title and its short paragraphs.
+page's own scores. Paths through tags that never hold an article (menus, scripts and so on) are left out
+from the start. So are elements marked by their class, id or role as surroundings, unless they hold
+the article itself or much of the page: a wrapper may be named after the sidebar beside the text.
+The content is then everything inside the innermost element that holds the selected text, so an
+article keeps its title and its short paragraphs.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +31,8 @@ LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 #: Elements whose content is no text of the page; their end is searched for as it is written.
 RAW = frozenset("script style textarea title noscript template iframe svg select".split())
 #: Elements that hold no article text.
-OUTSIDE = frozenset("head nav header footer aside form button dialog menu figure fieldset".split())
-#: Words in an element's class, id or role that mark it as no part of the article.
+OUTSIDE = frozenset("head nav header footer aside button dialog menu fieldset".split())
+#: Words in an element's class, id or role that mark it as probably no part of the article. Forms are marked too.
 OUTSIDE_LABELS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
     " cookies disqus footer form header menu modal nav navbar navigation newsletter notice notices pagination popup promo"
@@ -45,32 +50,37 @@ PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 SPACE = re.compile(r"\s+")
 
 
+def _cleaned(pieces: Iterable[tuple[int, str]]) -> str:
+    return SPACE.sub(" ", html.unescape("".join(piece for _, piece in pieces))).strip()
+
+
 def text_blocks(page: str) -> list[tuple[tuple, str]]:
-    """(path, text) of each block of text on a page, outside the parts that never hold an article.
+    """(path, text) of each block of text on a page, outside the parts that hold no article.
 
     A path is the tuple of (tag, number) of the open block elements; numbers tell elements apart.
     """
     blocks, buffer = [], []
-    stack: list[tuple[str, int, bool]] = []  # tag, number, whether its content is left out
+    stack: list[tuple[str, int, int]] = []  # tag, number, innermost marked element or -1 if its content is left out
+    # Of each marked element: the one around it, whether an article begins in it, whether it is in one. 0 is the page.
+    above, articles, inside = [0], [False], [False]
     count, at = 0, 0
 
     def flush() -> None:
-        text = SPACE.sub(" ", html.unescape("".join(buffer))).strip()
-        buffer.clear()
-        if text:
-            blocks.append((tuple((t, n) for t, n, _ in stack if t not in INLINE), text))
+        if buffer:
+            blocks.append((tuple((t, n) for t, n, _ in stack if t not in INLINE), buffer.copy()))
+            buffer.clear()
 
     while at < len(page):
         m = TOKEN.match(page, at)
         piece, at = m[0], m.end()
-        hidden = bool(stack) and stack[-1][2]
+        mark = stack[-1][2] if stack else 0
         tag = TAG.match(piece)
         if tag is None:
-            if not hidden and not (piece.startswith("<") and len(piece) > 1):
-                buffer.append(piece)
+            if mark >= 0 and not (piece.startswith("<") and len(piece) > 1):
+                buffer.append((mark, piece))
             continue
         name, closing = tag[2].lower(), bool(tag[1])
-        if name not in INLINE and name not in RAW and not hidden:
+        if name not in INLINE and name not in RAW and mark >= 0:
             flush()
         if closing:
             if any(t == name for t, _, _ in reversed(stack)):
@@ -87,15 +97,52 @@ def text_blocks(page: str) -> list[tuple[tuple, str]]:
         while stack and ends and _open_peer(stack, ends):
             stack.pop()
         count += 1
-        labels = {w for found in LABEL.findall(piece) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-        outside = name in OUTSIDE or (name not in ("html", "body", "article", "main") and bool(labels & OUTSIDE_LABELS))
-        stack.append((name, count, (bool(stack) and stack[-1][2]) or outside))
-    if not (stack and stack[-1][2]):
-        flush()
-    return blocks
-
-
-def _open_peer(stack: list[tuple[str, int, bool]], ends: set[str]) -> bool:
+        mark = stack[-1][2] if stack else 0
+        if name in OUTSIDE:
+            mark = -1
+        elif mark >= 0 and name not in ("html", "body"):
+            labels = {w for found in LABEL.findall(piece) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+            marked = name == "form" or bool(labels & OUTSIDE_LABELS)
+            if name in ("article", "main"):
+                articles[mark] |= not marked
+            elif marked:
+                above.append(mark)
+                articles.append(False)
+                inside.append(any(t in ("article", "main") for t, _, _ in stack))
+                mark = len(above) - 1
+        stack.append((name, count, mark))
+    flush()
+    if len(above) > 1:
+        weights = [0] * len(above)
+        for _, pieces in blocks:
+            for mark, run in groupby(pieces, itemgetter(0)):
+                text = _cleaned(run)
+                weights[mark] += len(text) * (1 + len(PUNCTUATION.findall(text)))
+        shown = _shown(above, articles, inside, weights)
+        blocks = [(path, [p for p in pieces if shown[p[0]]]) for path, pieces in blocks]
+    return [(path, text) for path, pieces in blocks if (text := _cleaned(pieces))]
+
+
+def _shown(above: list[int], articles: list[bool], inside: list[bool], weights: list[int]) -> list[bool]:
+    """Which marked elements stay on the page; ``weights`` are those of their text outside further marked ones.
+
+    One stays if it holds an article and the unmarked text around it has none, or if it outweighs
+    that text and is a quarter of everything there. Beside an article, one without any must outweigh
+    it ten times, as an advertisement may be longer than a short article.
+    """
+    totals, holds = weights.copy(), articles.copy()
+    for i in range(len(above) - 1, 0, -1):
+        totals[above[i]] += totals[i]
+        holds[above[i]] |= holds[i]
+    shown = [True]
+    for i, around in enumerate(above[1:], 1):
+        least = weights[around] * (10 if articles[around] and not holds[i] and not inside[i] else 1)
+        large = totals[i] > least and 4 * totals[i] >= totals[around]
+        shown.append(shown[around] and (large or (holds[i] and not articles[around])))
+    return shown
+
+
+def _open_peer(stack: list[tuple[str, int, int]], ends: set[str]) -> bool:
     """Whether an element of ``ends`` is open with only inline elements inside."""
     for name, _, _ in reversed(stack):
         if name in ends:

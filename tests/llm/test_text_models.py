@@ -112,6 +112,20 @@ def test_article_text_without_its_surroundings(page):
     assert main_text(page.replace("%s", PARAGRAPH * 3)) == PAGES[page].format((PARAGRAPH * 3).strip())
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">%s</div>', "<div class='no-sidebar'><article>%s</article></div>", '<section class="long-form">%s</section>',
+    '<form id="page"><div class="with-header"><main>%s</main></div></form>',
+])
+def test_article_in_a_wrapper_named_after_its_surroundings(wrapper):
+    article = f"<h1>Title</h1><p>{PARAGRAPH * 3}</p><div class=share>Share this!</div><figure><figcaption>A caption.</figcaption></figure><p>{PARAGRAPH * 2}</p>"
+    page = f"<body><div class=menu>Home, news</div>{wrapper % article}<div class=footer>All rights reserved.</div></body>"
+    assert main_text(page) == f"Title\n{(PARAGRAPH * 3).strip()}\nA caption.\n{(PARAGRAPH * 2).strip()}"
+
+
+def test_short_article_beside_a_longer_advertisement():
+    assert main_text(f"<div class=ad>{PARAGRAPH}</div><article><h1>Title</h1><p>A short text.</p></article>") == "Title\nA short text."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p>a<p", "<script>x", "<!-- never closed", "</p></p>", "<p>" * 3000 + "deep", "<a <b>x</b>"]
     rows = extracted_pages(spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string"), ["page_id"]).collect()
