@@ -25,6 +25,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+#: Characters of an IBAN by its country.
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 NUMBER = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[\x20./-]?[0-9]{2,5}){1,4}(?![0-9A-Za-z])")
 
 #: Words that make a number before which they stand likely to be of a kind, per kind.
@@ -50,6 +61,27 @@ def iban_valid(code: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost valid IBANs. A match may run on into the words behind an IBAN, which then ends where its country's do.
+
+    Without a known country, the longest end at a space with a right check sum counts.
+    """
+    at = 0
+    while m := IBAN.search(text, at):
+        start, at = m.start(), m.start() + 1
+        size = IBAN_SIZES.get(m[0][:2])
+        ends = [start + i for i, c in enumerate(m[0]) if c == " "]
+        if size:
+            ends = [*(end for end in ends if len(text[start:end].replace(" ", "")) == size), m.end()]
+        else:
+            ends = [m.end(), *reversed(ends)]
+        for end in ends:
+            if iban_valid(text[start:end]):
+                yield start, end
+                at = end
+                break
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -94,9 +126,8 @@ def scored_spans(text: str, taken: list[Span]) -> list[Span]:
 
     for _, a, b in taken:
         used[a:b] = b"\1" * (b - a)
-    for m in IBAN.finditer(text):
-        if iban_valid(m[0]):
-            claim("iban", *m.span())
+    for a, b in _ibans(text):
+        claim("iban", a, b)
     for m in NUMBER.finditer(text):
         digits, before = _digits(m[0]), text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
         for kind, sizes, check in (("card", range(13, 16), luhn), ("id", range(8, 13), None), ("phone", range(7, 13), None)):

@@ -95,6 +95,16 @@ def test_context_and_check_sums_add_spans():
     assert scored_spans("In 1999 and 2001 there were 12 345 678 of them.", []) == []
 
 
+@pytest.mark.parametrize("text", [  # account numbers made up for the test, or from published format examples
+    "<AT61 1904 3002 3457 3201> BIC BKAUATWW", "Send <BE68 5390 0754 7034> EUR 20", "<BE68539007547034> 2024 1234 done",
+    "<AT61 1904 3002 3457 3201> <BE68 5390 0754 7034> <GB82 WEST 1234 5698 7654 32>", "REF AB12 CDEF GHIJ <BE68 5390 0754 7034> EUR",
+    "<DE89 3704 0044 0532 0130 00> 12", "BE69 5390 0754 7034 EUR",
+])
+def test_ibans_end_before_the_words_behind_them(text):
+    plain = re.sub("[<>]", "", text)
+    assert masked(plain, [s for s in scored_spans(plain, []) if s[0] == "iban"]) == re.sub("<[^>]+>", "<iban>", text)
+
+
 def test_personal_data_of_odd_and_long_texts(spark):
     docs = odd_documents(spark)
     rows = personal_data(docs, ["doc_id", "text"], with_masked=True).collect()
