@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylane.functions import clock_minutes
@@ -22,6 +22,8 @@ from skylane.plans.traffic.queries import domestic_segments
 from skylane.session import cut_lineage, scratch_path
 
 EPIDEMIC_YEARS = (2020, 2021, 2022)
+#: Of the passenger forecast: how far a new month moves the level and the trend, and what stays of the trend a month later.
+LEVEL_GAIN, TREND_GAIN, FADING = 0.5, 0.1, 0.8
 CATEGORICAL = ["op_unique_carrier", "origin", "dest", "origin_state_abr", "dest_state_abr"]
 
 
@@ -100,31 +102,48 @@ def flight_epidemic_asof_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passenger_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly domestic passengers per carrier for January-June 2022 from 2019 and 2021.
+    """Monthly domestic passengers for January-June 2022 of every carrier with segments in 2021."""
+    segments = domestic_segments(spark, data_dir).where(F.col("year").between(2018, 2021))
+    return forecast_passengers(segments.groupBy("unique_carrier", "year", "month").agg(
+        F.coalesce(F.sum("passengers"), F.lit(0)).cast("double").alias("passengers")
+    ))
 
-    Seasonal profile times recovery: each month's 2019 level, scaled by how far the carrier's
-    last quarter of 2021 had recovered against the last quarter of 2019; carriers without 2019
-    history carry their same-month 2021 level forward.
+
+def forecast_passengers(monthly: DataFrame) -> DataFrame:
+    """Six months of 2022 for each carrier, from its (year, month, passengers) of 2018-2021.
+
+    A month's season is the median, over the years, of its share in the year's monthly mean, so one
+    year of collapse does not bend it. The level and its fading trend follow from smoothing all
+    months, freed from their season, in order of time. A month without history has the plain level
+    of the latest months.
     """
-    monthly = domestic_segments(spark, data_dir).where(F.col("year").isin(2019, 2021)).groupBy(
-        "unique_carrier", "year", "month"
-    ).agg(F.sum("passengers").alias("passengers"))
-    q4 = monthly.where(F.col("month") >= 10).groupBy("unique_carrier").agg(
-        F.sum(F.when(F.col("year") == 2021, F.col("passengers"))).alias("q4_2021"),
-        F.sum(F.when(F.col("year") == 2019, F.col("passengers"))).alias("q4_2019"),
-    )
-    base = monthly.where(F.col("month") <= 6).groupBy("unique_carrier", "month").agg(
-        F.sum(F.when(F.col("year") == 2019, F.col("passengers"))).alias("m2019"),
-        F.sum(F.when(F.col("year") == 2021, F.col("passengers"))).alias("m2021"),
+    carrier = "unique_carrier"
+    yearly = F.avg("passengers").over(Window.partitionBy(carrier, "year"))
+    shares = monthly.withColumn("share", F.try_divide("passengers", yearly))
+    season = F.coalesce(F.median("share").over(Window.partitionBy(carrier, "month")), F.lit(1.0))
+    # Months in which a carrier hardly flies say little about its level.
+    level = F.struct("year", "month", (F.col("passengers") / F.greatest("season", F.lit(0.1))).alias("level"))
+    history = shares.withColumn("season", season).groupBy(carrier).agg(
+        F.max("year").alias("last_year"),
+        F.transform(F.sort_array(F.collect_list(level)), lambda m: m["level"]).alias("levels"),
+        F.map_from_entries(F.collect_set(F.struct("month", "season"))).alias("seasons"),
     )
-    joined = base.join(q4, "unique_carrier", "left")
-    recovery = F.try_divide("q4_2021", "q4_2019")
-    forecast = F.when(F.col("m2019").isNotNull() & recovery.isNotNull(), F.col("m2019") * recovery).otherwise(
-        F.col("m2021")
+
+    def smoothed(now: F.Column, new: F.Column) -> F.Column:
+        ahead = now["level"] + FADING * now["trend"]
+        level = ahead + LEVEL_GAIN * (new - ahead)
+        trend = FADING * now["trend"] + TREND_GAIN * (level - ahead)
+        return F.struct(level.alias("level"), trend.alias("trend"))
+
+    start = F.struct(F.col("levels")[0].alias("level"), F.lit(0.0).alias("trend"))
+    months = history.where(F.col("last_year") == 2021).select(
+        carrier, "seasons", F.aggregate("levels", start, smoothed).alias("now"),
+        F.explode(F.sequence(F.lit(1), F.lit(6))).alias("month"),
     )
-    return joined.select(
-        "unique_carrier", F.lit(2022).alias("year"), "month", forecast.alias("forecast_passengers")
-    ).where(F.col("forecast_passengers").isNotNull())
+    steps = FADING * (1 - F.pow(F.lit(FADING), F.col("month"))) / (1 - FADING)
+    level = F.greatest(F.lit(0.0), F.col("now.level") + F.col("now.trend") * steps)
+    forecast = level * F.coalesce(F.try_element_at("seasons", F.col("month")), F.lit(1.0))
+    return months.select(carrier, F.lit(2022).alias("year"), "month", forecast.alias("forecast_passengers"))
 
 
 def route_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from skylane.plans.legs.queries import current_legs, operated_legs
@@ -59,3 +60,23 @@ def test_passenger_forecast_is_near_the_passengers_of_2022(spark, sf01):
     actual = domestic_segments(spark, sf01).where("year = 2022 and month <= 6").agg(F.sum("passengers")).first()[0]
     forecast = models.passenger_forecast(spark, sf01).agg(F.sum("forecast_passengers")).first()[0]
     assert abs(forecast / actual - 1) < 0.35
+
+
+def test_passenger_forecast_has_six_months_of_every_carrier_of_2021(spark, sf01):
+    carriers = domestic_segments(spark, sf01).where("year = 2021").select("unique_carrier").distinct().collect()
+    rows = models.passenger_forecast(spark, sf01).collect()
+    assert sorted((r.unique_carrier, r.month) for r in rows) == sorted((c[0], m) for c in carriers for m in range(1, 7))
+
+
+def test_passenger_forecast_learns_from_all_years_and_short_histories(spark):
+    rows = [("steady", y, m, 100.0 * m) for y in range(2018, 2022) for m in range(1, 13)]
+    rows += [("even years", y, m, 100.0 * m) for y in (2018, 2020) for m in range(1, 13)] + [("even years", 2021, 12, 1200.0)]
+    rows += [("new", 2021, m, 500.0) for m in range(8, 13)] + [(None, 2021, 12, 70.0), ("gone", 2020, 1, 9.0)]
+    monthly = spark.createDataFrame(rows, "unique_carrier string, year int, month int, passengers double")
+    found = {}
+    for r in models.forecast_passengers(monthly).orderBy("month").collect():
+        found.setdefault(r.unique_carrier, []).append(r.forecast_passengers)
+    assert set(found) == {"steady", "even years", "new", None}
+    assert found["steady"] == pytest.approx([100, 200, 300, 400, 500, 600])
+    assert found["even years"][5] == pytest.approx(6 * found["even years"][0], rel=0.01)
+    assert found["new"] == pytest.approx([500] * 6) and found[None] == pytest.approx([70] * 6)
