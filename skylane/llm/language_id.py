@@ -120,11 +120,12 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", examples: int = 4000) -> LanguageModel | None:
     """Learn from labelled texts; None if there are none.
 
-    At most about ``examples`` texts are used, the same number of each language, chosen by a hash
-    of the text. Only their feature vectors reach Spark's driver.
+    At most about ``examples`` different texts are used, the same number of each language, chosen by
+    a hash of the text; copies count once. Only their feature vectors reach Spark's driver.
     """
     known = docs.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull())
-    sizes = {r[lang_col]: r["count"] for r in docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).count().collect()}
+    different = F.approx_count_distinct(F.xxhash64(text_col), 0.02).alias("size")
+    sizes = {r[lang_col]: r["size"] for r in docs.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(different).collect()}
     if not sizes:
         return None
     share: Column = F.lit(0)
@@ -132,7 +133,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         share = F.when(F.col(lang_col) == lang, F.lit(min(1.0, examples / len(sizes) / size))).otherwise(share)
     place = F.pmod(F.xxhash64(F.lit("example"), text_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
     rows = map_texts(
-        known.where(place < share), text_col, [lang_col], [("x", "binary")],
+        known.where(place < share).select(lang_col, text_col).distinct(), text_col, [lang_col], [("x", "binary")],
         lambda: lambda texts: [[features(t).astype(np.float16).tobytes() for t in texts]],
     ).toPandas()
     x = np.frombuffer(b"".join(map(bytes, rows["x"])), np.float16).reshape(-1, FEATURES).astype(np.float32)

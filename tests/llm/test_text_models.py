@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skylane.llm import language_model
-from skylane.llm.language_id import fit_languages, identified
+from skylane.llm.language_id import LanguageModel, fit_languages, identified
 from skylane.llm.language_model import END, language_scores, tokens
 from skylane.llm.main_text import extracted_pages, main_text
 from skylane.llm.token_matrices import best_fit_decreasing, token_matrices, write_token_matrices
@@ -40,6 +40,15 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
     assert {r.lang_pred for r in identified(table(2), none, ["text"]).collect()} == {"und"}
 
 
+def test_copies_of_a_text_are_one_example_of_its_language(spark, monkeypatch):
+    rows = [(t, lang) for lang in ("aa", "ba") for t in _texts(lang, 20, 3)]
+    rows += rows[:1] * 2000
+    used = []
+    monkeypatch.setattr(LanguageModel, "fit", lambda x, y: used.extend(y.tolist()))
+    fit_languages(spark.createDataFrame(rows, "text string, lang string"), examples=100)
+    assert sorted(used) == ["aa"] * 20 + ["ba"] * 20
+
+
 def _plain_scores(texts, learned, weights):
     """(base_score, score) of each text from counts in plain dictionaries."""
     texts, learned = ([t.lower().encode() for t in some] for some in (texts, learned))
