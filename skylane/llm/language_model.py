@@ -28,8 +28,6 @@ from skylane.session import cut_lineage
 END = b""
 #: An odd factor. Codes of words are odd, so those of pairs (odd times odd plus odd) are even.
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: One block in so many serves to learn the mixture.
-TUNING = 10
 #: Steps per doubling to which estimates are rounded while the mixture is learned, and the step for 0.
 STEPS, NEVER = 2, -1000
 
@@ -159,7 +157,7 @@ def learn_mixture(bucket: np.ndarray, chances: np.ndarray, n: np.ndarray, rounds
 
 
 def fit_mixture(blocks: DataFrame, counts: DataFrame, total: int, different: int) -> np.ndarray:
-    """Mixture weights from the texts to learn from in one block of ``TUNING``, and in the first block.
+    """Mixture weights from all texts to learn from.
 
     The tokens' chances are rounded to steps and counted, so that a table of bounded size reaches
     Spark's driver however many tokens there are.
@@ -174,9 +172,7 @@ def fit_mixture(blocks: DataFrame, counts: DataFrame, total: int, different: int
         rows = pa.table({"bucket": seen.bucket[learn], "pair": pair[learn], "word": word[learn]})
         return rows.group_by(["bucket", "pair", "word"]).aggregate([([], "count_all")]).rename_columns(["bucket", "pair", "word", "n"])
 
-    first = counts.agg(F.min("block")).first()[0]
-    chosen = (F.pmod(F.xxhash64("block"), F.lit(TUNING)) == 0) | (F.col("block") == first)
-    found = blocks.where(chosen).groupBy("block").cogroup(counts.where(chosen).groupBy("block")).applyInArrow(
+    found = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         count, "bucket bigint, pair bigint, word bigint, n bigint"
     ).groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
     steps = found[["pair", "word"]].to_numpy(float)

@@ -99,6 +99,15 @@ def test_pairs_improve_scores_of_texts_left_out(spark):
     assert sum(r.score for r in rows) > 0.6 * sum(r.base_score for r in rows)
 
 
+def test_mixture_is_learned_from_every_text(spark, monkeypatch):
+    seen = []
+    learn = language_model.learn_mixture
+    monkeypatch.setattr(language_model, "learn_mixture", lambda bucket, chances, n: seen.append(n.sum()) or learn(bucket, chances, n))
+    docs = documents(spark, [f"word{i % 7} and word{i % 5}" for i in range(200)])
+    language_scores(docs, F.lit(True), block_bytes=100)
+    assert seen == [200 * 4]
+
+
 def test_word_model_takes_odd_rows_and_no_rows(spark):
     docs = odd_documents(spark)
     for size in (1, 1 << 24):
