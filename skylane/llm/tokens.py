@@ -2,60 +2,51 @@
 
 from __future__ import annotations
 
-import os
-import re
+import json
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
+import tiktoken
 
-#: A space inside a run of white space, where the tokenizer may join it to its left neighbour.
-INNER_SPACE = re.compile(r"\s\x20(?!\S)")
-#: A white-space character of its own token, put between pieces that are encoded together.
-BETWEEN = "\f"
-#: Pieces encoded together, and encoded pieces remembered before a worker starts afresh.
-TOGETHER, REMEMBERED = 2000, 1_200_000
+#: Where byte-level vocabularies cut a text before they merge bytes.
+UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, characters from 256 on for the other bytes.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def byte_vocabulary(path: str) -> dict[bytes, int]:
+    """Id of each byte string in a byte-level vocabulary file, special tokens left out."""
+    with open(path, encoding="utf-8") as f:
+        entries = json.load(f)["model"]["vocab"]
+    byte = byte_characters()
+    return {bytes(map(byte.__getitem__, token)): i for token, i in entries.items()}
 
 
 class ByteLevelIds:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering pieces seen before.
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    A byte-level tokenizer starts a new unit at every space between two words, so a text can be
-    cut there and its pieces encoded on their own. Texts with longer white space around a space
-    are encoded whole. Strings of special tokens count as ordinary text.
+    The vocabulary must number its entries in the order of their merges, as such files do. Strings
+    of special tokens count as ordinary text. Nothing is remembered from text to text, so memory
+    depends only on the texts at hand.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; those that would join the separator are encoded alone."""
-        alone = [p for p in pieces if BETWEEN in p or p[-1:].isspace() or not p.startswith(" ")]
-        self.known.update(zip(alone, self._whole(alone), strict=True))
-        rest = [p for p in pieces if p not in self.known]
-        groups = [rest[i : i + TOGETHER] for i in range(0, len(rest), TOGETHER)]
-        for group, ids in zip(groups, self._whole([BETWEEN.join(g) for g in groups]), strict=True):
-            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.between[0])
-            bounds = zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)
-            self.known.update(zip(group, [ids[a:b] for a, b in bounds], strict=True))
+        self.encoding = tiktoken.Encoding(path, pat_str=UNITS, mergeable_ranks=byte_vocabulary(path), special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.frombuffer(array("I", self.encoding.encode_ordinary(text)), np.uint32).astype("<u4", copy=False)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        odd = {i for i, t in enumerate(texts) if INNER_SPACE.search(t)}
-        cut = [[] if i in odd else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for i, t in enumerate(texts)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([*{*chain.from_iterable(cut)}.difference(self.known)])
-        known = self.known.__getitem__
-        return [self._whole([t])[0] if i in odd else b"".join(map(known, p)) for i, (t, p) in enumerate(zip(texts, cut, strict=True))]
+        return [self.ids(t).tobytes() for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -21,7 +21,7 @@ def _ids(tokenizer, text):
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-def test_remembered_pieces_encode_like_whole_texts(vocabulary):
+def test_ids_match_another_implementation(vocabulary):
     tokenizer, fast = Tokenizer.from_file(vocabulary), ByteLevelIds(vocabulary)
     tokenizer.encode_special_tokens = True
     rng = random.Random(1)
