@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from skylane.llm.exact_copies import exact_copies
 from skylane.llm.language_id import fit_languages, identified
 from skylane.llm.language_model import language_scores
+from skylane.llm.license_scan import license_notices
 from skylane.llm.main_text import extracted_pages
 from skylane.llm.near_copies import near_copies
+from skylane.llm.periodic_runs import periodic_runs
 from skylane.llm.personal_data import personal_data
 from skylane.llm.quality_rules import COUNTS, fit_rules, judged
 from skylane.llm.sequence_packing import pack_documents
 from skylane.llm.source_mixing import mixed_copies
 from skylane.llm.token_matrices import token_matrices
+from skylane.llm.tokenizer_alignment import aligned_tokens
 from skylane.sources.tables import read_table
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, the byte-level one unless named, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +107,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as packed rows of 2048 token ids."""
     return token_matrices(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = license_notices(read_table(spark, data_dir, "documents"), ["doc_id"])
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.concat_ws(",", "phrase_labels").alias("base_labels"), F.concat_ws(",", "labels").alias("labels"), "score",
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Repeating stretches in every row's text: their number, the longest one, and digests.
+
+    ``runs_sha256`` covers all of them, one line each; ``collapsed_sha256`` the text without repeats.
+    """
+    runs = F.transform(F.arrays_zip("starts", "lengths", "periods"), lambda r: F.struct(
+        r["lengths"].alias("length"), (-r["starts"]).alias("before"), (-r["periods"]).alias("shorter")
+    ))
+    lines = F.transform(
+        F.arrays_zip("starts", "lengths", "periods"),
+        lambda r: F.concat(r["starts"], F.lit(","), r["lengths"], F.lit(","), r["periods"], F.lit("\n")),
+    )
+    found = periodic_runs(docs, ["doc_id"]).withColumn("longest", F.array_max(runs))
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id", F.size("starts").cast("bigint").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary line up in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return aligned_tokens(docs, ["doc_id"], tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
