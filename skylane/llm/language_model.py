@@ -6,18 +6,20 @@ mixture depends on how often the predecessor was seen, in buckets of doubling co
 are learned by expectation-maximisation on texts whose own words are deleted from the counts.
 
 Every word and every pair of the corpus is counted. Documents are dealt into blocks of bounded
-size. A block sends each of its different words and pairs once, as sorted 64-bit codes cut into
-ranges; the totals of a range are added up in one task and return in the order they were sent.
+size, once. A block sends each of its different words and pairs once, as sorted 64-bit codes cut
+into intervals. Counts are added up level by level, and the totals return in the order they were sent.
 """
 
 from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,14 @@ from skylane.llm.texts import map_texts, slices
 from skylane.session import cut_lineage
 
 END = b""
+#: Blocks, or groups of them, whose counts are added up together.
+FAN_BITS = 7
+FAN = 1 << FAN_BITS
+#: Blocks that one task works through in a large corpus.
+BLOCKS_OF_TASK = 16
+MESSAGE = "group bigint, interval bigint, part bigint, codes binary, counts binary"
+#: Words above this many bytes get their code from a hash function.
+LONG_WORD = 64
 #: An odd factor. Codes of words are odd, so those of pairs (odd times odd plus odd) are even.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Steps per doubling to which estimates are rounded while the mixture is learned, and the step for 0.
@@ -50,6 +60,29 @@ def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def scrambled(codes: np.ndarray) -> np.ndarray:
+    """64-bit numbers spread evenly; different ones stay different."""
+    codes = (codes ^ (codes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    codes = (codes ^ (codes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return codes ^ (codes >> np.uint64(31))
+
+
+def word_codes(words: pa.BinaryArray) -> np.ndarray:
+    """An odd 64-bit code for each word, from all its bytes: eight at a time, long words by a hash."""
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1].astype(np.int64)
+    sizes = np.diff(ends)
+    data = np.r_[np.frombuffer(words.buffers()[2] or b"", np.uint8), np.zeros(8, np.uint8)]
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    codes = sizes.astype(np.uint64)
+    for at in range(0, LONG_WORD, 8):
+        left = np.flatnonzero((sizes > at) & (sizes <= LONG_WORD))
+        unused = 8 * np.maximum(0, at + 8 - sizes[left]).astype(np.uint64)
+        codes[left] = scrambled(codes[left] * MIX + (eight[ends[left] + at] << unused))
+    for i in np.flatnonzero(sizes > LONG_WORD).tolist():
+        codes[i] = xxhash.xxh64_intdigest(words[i].as_py())
+    return codes | np.uint64(1)
+
+
 @dataclass
 class Grams:
     """The words and pairs of a block of texts. A text begins after an end mark."""
@@ -61,56 +94,108 @@ class Grams:
 
     @classmethod
     def of(cls, texts: pa.Table) -> Grams:
-        known: dict[bytes, int] = {}
-        found = []
+        found, sizes = [], []
         for part in slices(texts.select(["text"]).to_batches(), 0):
-            for text in part.column(0).to_pylist():
-                words = tokens(zlib.decompress(text))
-                known.update((w, xxhash.xxh64_intdigest(w) | 1) for w in {*words}.difference(known))
-                found.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
+            split = [tokens(zlib.decompress(text)) for text in part.column(0).to_pylist()]
+            sizes += map(len, split)
+            known = pa.array(chain.from_iterable(split), pa.binary()).dictionary_encode()
+            found.append(word_codes(known.dictionary)[known.indices.to_numpy()])
         words = np.concatenate(found)
         # Each text ends with the end mark, so the token before a text's first one is an end mark too.
         codes, places = np.unique(np.concatenate([words, np.roll(words, 1) * MIX + words]), return_inverse=True)
-        return cls(codes, places[: len(words)], places[len(words) :], np.array([len(f) for f in found]))
+        return cls(codes, places[: len(words)], places[len(words) :], np.array(sizes))
 
 
-def count_grams(blocks: DataFrame, ranges: int) -> DataFrame:
-    """Totals over the texts to learn from, for every block and range of codes.
+def cut_by_code(codes: np.ndarray, level: int) -> tuple[np.ndarray, list[slice]]:
+    """Intervals of sorted ``codes`` at a level of the merge, by number, and where each lies.
 
-    Returns (range, block, totals, tokens, different): ``totals`` are packed in the order of the
-    block's codes in that range. ``tokens`` and ``different`` count words, on one row per range.
+    Every level divides the intervals of the one below it into FAN parts of equal width.
     """
-    def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        grams = Grams.of(texts)
-        learn = np.repeat(texts.column("learn").to_numpy(), grams.sizes)
-        counts = np.bincount(np.r_[grams.words[learn], grams.pairs[learn]], minlength=len(grams.codes))
-        of = (grams.codes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-        starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
-        cuts = [slice(a, b) for a, b in zip(starts, np.r_[starts[1:], len(of)], strict=True)]
-        return pa.table({
-            "range": pa.array(of[starts].astype(np.int64)), "block": pa.array([key[0].as_py()] * len(cuts), pa.int64()),
-            "codes": pa.array([packed(np.diff(grams.codes[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
-            "counts": pa.array([packed(counts[c]) for c in cuts], pa.binary()),
-        })
+    of = (codes >> np.uint64(max(0, 64 - FAN_BITS * level))).astype(np.int64)
+    starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+    return of[starts], [slice(a, b) for a, b in zip(starts, np.r_[starts[1:], len(of)], strict=True)]
+
+
+def sent_counts(part: int, codes: np.ndarray, counts: np.ndarray, level: int) -> pa.Table:
+    """Messages with the counts of one part, a block or a merged group, to its group's intervals."""
+    intervals, cuts = cut_by_code(codes, level)
+    return pa.table({
+        "group": pa.array([part >> FAN_BITS] * len(cuts), pa.int64()), "interval": pa.array(intervals, pa.int64()),
+        "part": pa.array([part] * len(cuts), pa.int64()),
+        "codes": pa.array([packed(np.diff(codes[c], prepend=np.uint64(0))) for c in cuts], pa.binary()),
+        "counts": pa.array([packed(counts[c]) for c in cuts], pa.binary()),
+    })
+
+
+@dataclass
+class Merged:
+    """The messages to one interval of a group of parts, added up."""
 
-    def add_up(sent: pa.Table) -> pa.Table:
+    codes: np.ndarray  # different codes, sorted
+    places: list[np.ndarray]  # place in ``codes`` of the codes of each message
+
+    @classmethod
+    def of(cls, sent: pa.Table) -> Merged:
         codes = [np.cumsum(unpacked(c.as_py(), np.uint64), dtype=np.uint64) for c in sent.column("codes")]
-        different, at = np.unique(np.concatenate(codes), return_inverse=True)
-        totals = np.zeros(len(different), np.int64)
-        np.add.at(totals, at, np.concatenate([unpacked(c.as_py()) for c in sent.column("counts")]))
-        words = totals[different & np.uint64(1) == 1]
-        back = np.split(totals[at], np.cumsum([len(c) for c in codes])[:-1])
-        once = [0] * (len(codes) - 1)
+        different, places = np.unique(np.concatenate(codes), return_inverse=True)
+        return cls(different, np.split(places, np.cumsum([len(c) for c in codes])[:-1]))
+
+    def sums(self, sent: pa.Table) -> np.ndarray:
+        counts = np.concatenate([unpacked(c.as_py()) for c in sent.column("counts")])
+        return np.bincount(np.concatenate(self.places), counts, len(self.codes)).astype(np.int64)
+
+    def answers(self, sent: pa.Table, totals: np.ndarray, tokens: int, different: int) -> pa.Table:
+        """The totals of each message's codes in their order; the two numbers go with the first."""
+        once = [0] * (len(self.places) - 1)
         return pa.table({
-            "range": sent.column("range"), "block": sent.column("block"), "totals": pa.array(map(packed, back), pa.binary()),
-            "tokens": pa.array([int(words.sum()), *once], pa.int64()),
-            "different": pa.array([int(np.count_nonzero(words)), *once], pa.int64()),
+            "part": sent.column("part"), "interval": sent.column("interval"),
+            "totals": pa.array([packed(totals[p]) for p in self.places], pa.binary()),
+            "tokens": pa.array([tokens, *once], pa.int64()), "different": pa.array([different, *once], pa.int64()),
         })
 
-    sent = blocks.groupBy("block").applyInArrow(send, "range bigint, block bigint, codes binary, counts binary")
-    return sent.groupBy("range").applyInArrow(
-        add_up, "range bigint, block bigint, totals binary, tokens bigint, different bigint"
-    )
+
+def merged_totals(sent: DataFrame, parts: int, level: int = 1) -> DataFrame:
+    """Answers to all messages with the totals over all ``parts``: (part, interval, totals, tokens, different).
+
+    FAN parts form a group, whose counts are added up interval by interval. While there are several
+    groups, their sums are sent on to groups of groups, in finer intervals, and the totals come back
+    the same way. So no task reads more than about a block's worth of codes from each of its FAN
+    senders' shares, and the number of messages grows with that of the blocks. ``tokens`` and
+    ``different`` count words; their sums over all answers are those of the corpus.
+    """
+    def finish(given: pa.Table) -> pa.Table:
+        merged = Merged.of(given)
+        totals = merged.sums(given)
+        words = totals[merged.codes & np.uint64(1) == 1]
+        return merged.answers(given, totals, int(words.sum()), int(np.count_nonzero(words)))
+
+    def send_on(given: pa.Table) -> pa.Table:
+        merged = Merged.of(given)
+        return sent_counts(given.column("group")[0].as_py(), merged.codes, merged.sums(given), level + 1)
+
+    def hand_down(given: pa.Table, above: pa.Table) -> pa.Table:
+        above = above.sort_by("interval")
+        totals = np.concatenate([unpacked(t.as_py()) for t in above.column("totals")])
+        return Merged.of(given).answers(given, totals, *[sum(above.column(c).to_pylist()) for c in ("tokens", "different")])
+
+    answer = "part bigint, interval bigint, totals binary, tokens bigint, different bigint"
+    if parts <= FAN:
+        return sent.groupBy("interval").applyInArrow(finish, answer)
+    sent = cut_lineage(sent)
+    above = merged_totals(sent.groupBy("group", "interval").applyInArrow(send_on, MESSAGE), -(-parts // FAN), level + 1)
+    of = above.select(F.col("part").alias("group"), F.shiftright("interval", FAN_BITS).alias("within"), *above.columns[1:])
+    return sent.groupBy("group", "interval").cogroup(of.groupBy("group", "within")).applyInArrow(hand_down, answer)
+
+
+def count_grams(blocks: DataFrame, many: int) -> DataFrame:
+    """Totals over the texts to learn from, for the codes of each of ``many`` blocks; see ``merged_totals``."""
+    def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        grams = Grams.of(texts)
+        learn = np.repeat(texts.column("learn").to_numpy(), grams.sizes)
+        counts = np.bincount(np.r_[grams.words[learn], grams.pairs[learn]], minlength=len(grams.codes))
+        return sent_counts(key[0].as_py(), grams.codes, counts, 1)
+
+    return merged_totals(blocks.groupBy("block").applyInArrow(send, MESSAGE), many).withColumnRenamed("part", "block")
 
 
 @dataclass
@@ -128,7 +213,7 @@ class Estimates:
 
         After a word that was never seen, the chance by pair is that of the word alone.
         """
-        every = np.concatenate([unpacked(c.as_py()) for c in counts.sort_by("range").column("totals")])
+        every = np.concatenate([unpacked(c.as_py()) for c in counts.sort_by("interval").column("totals")])
         word, pair, size = every[grams.words], every[grams.pairs], np.int64(total)
         if without_own:
             text = np.repeat(np.arange(len(grams.sizes)) * len(grams.codes), grams.sizes)
@@ -196,11 +281,15 @@ def language_scores(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(many)).alias("block"), F.col(id_col).alias("id"),
         F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("whole"),
     )
-    # The texts are shuffled for counting and again for scoring, so they travel compressed.
     blocks = map_texts(
         dealt, "whole", ["block", "id", "learn"], [("text", "binary")],
         lambda: lambda texts: [[zlib.compress(lowered(t), 1) for t in texts]],
     )
+    # Shuffled once. Kept as they lie, so that counting, learning and scoring find each block in place;
+    # Spark knows where blocks lie once they have been written.
+    tasks = max(-(-many // BLOCKS_OF_TASK), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = blocks.repartition(tasks, "block").persist(StorageLevel.DISK_ONLY)
+    blocks.count()
     counts = cut_lineage(count_grams(blocks, many))
     total, different = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "different")]).first()
     weights = fit_mixture(blocks, counts, total, different)
@@ -223,6 +312,8 @@ def language_scores(
         })
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+    scores = cut_lineage(blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
         score, f"`{id_col}` {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    )
+    ))
+    blocks.unpersist()
+    return scores

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -75,7 +76,7 @@ def test_word_scores_match_plain_counts_of_all_pairs(spark, monkeypatch):
     texts = [" ".join(rng.choices(["the", "of", "Red", "fox", "x", "y9"], [9, 8, 5, 3, 1, 1], k=30)) for _ in range(60)]
     new = ["the fox unseen", "", "THE of", "unseen unseen the"]
     docs = documents(spark, [*texts, *new])
-    for size in (100, 1 << 24):
+    for size in (20, 100, 1 << 24):  # counts of several hundred blocks are merged in two levels
         rows = sorted(language_scores(docs, F.col("doc_id").isin([r.doc_id for r in docs.collect()[:60]]), block_bytes=size).collect())
         want = _plain_scores([*texts, *new], texts, weights)
         assert {r.train_tokens for r in rows} == {60 * 31}
@@ -84,6 +85,23 @@ def test_word_scores_match_plain_counts_of_all_pairs(spark, monkeypatch):
             assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
 
 
+def test_messages_grow_with_the_number_of_blocks():
+    codes = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 50_000, np.uint64))
+    for level in (1, 2):
+        sent = language_model.sent_counts(5, codes, np.ones(len(codes), np.int64), level)
+        assert sent.num_rows == language_model.FAN
+        lengths = [len(language_model.unpacked(c.as_py())) for c in sent.column("codes")]
+        assert sum(lengths) == len(codes)
+        codes = codes[: lengths[0]]  # what the next level merges in one place
+
+
+def test_words_get_different_codes():
+    words = sorted({bytes([65 + i % 7] * (i % 90)) + b"%d" % (i // 90) for i in range(20_000)} | {b"", b"a", b"a\0", b"\0", b"\0\0"})
+    codes = language_model.word_codes(pa.array([b"skipped", *words], pa.binary())[1:])
+    assert len({*codes.tolist()}) == len(words) and (codes % 2 == 1).all()
+    assert language_model.word_codes(pa.array(words[::-1], pa.binary())).tolist() == codes[::-1].tolist()
+
+
 def test_pairs_improve_scores_of_texts_left_out(spark):
     rng = random.Random(8)
 
