@@ -1,19 +1,13 @@
-"""Streaming jobs over delivered on-time and segment records.
-
-The on-time stream writes each batch's newest version of every leg without keeping state; the
-stored table is folded to one row per leg as it grows. Delay averages are running
-sums and counts per group, kept in state and emitted in update mode. Segment traffic is
-de-duplicated by segment_id in state, so a redelivered record is merged once. Cancellation alerts
-recount only the airport-days that a batch touches. The public-health feed is stored without its
-repeats, and spikes are read off the stored days. All state lives in
-the checkpoint, so a restarted stream resumes where it stopped and no record is counted twice.
-No watermark is set: records arriving months late still count.
+"""Streaming jobs over delivered on-time and segment records and the public-health feed.
+
+No stream keeps state of its own. Each batch is reduced to the newest versions, sums or different
+rows in it, which are merged into a stored table (see ``sinks``): a small batch rewrites few buckets,
+and one replayed after a stop changes nothing. A restarted stream resumes from its checkpoint, so no
+record is lost or counted twice, and records that arrive months late still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +16,12 @@ from skylane.functions import clean_carrier_name, clock_delay, data_source_label
 from skylane.operators.filters import complete_times, domestic, not_cancelled
 from skylane.operators.joins import lookup_join
 from skylane.schemas import DELAY_CAUSES, DELAY_MONTHLY_COLUMNS, TRAFFIC_GROUP_COLUMNS, TRAFFIC_MONTHLY_COLUMNS
-from skylane.streaming.sinks import FOLD_EVERY, epoch_writer, latest_rows, newest, read_epochs, run_to_completion
+from skylane.streaming.sinks import BucketedTable, newest, run_to_completion, summed
 
 DELAY_KEYS = ["OP_UNIQUE_CARRIER", "YEAR", "MONTH", "DEST_STATE_NM", "ORIGIN_STATE_NM"]
+#: Buckets of new tables of legs or segments. Choose more where these hold terabytes.
+BUCKETS = 32
+DELAYS = [*DELAY_CAUSES, "ARR_DELAY", "DEP_DELAY"]
 ALERT_KEYS = ["origin_airport_id", "fl_date"]
 
 
@@ -33,35 +30,40 @@ def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_ba
 
 
 def run_leg_current(
-    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1,
+    buckets: int = BUCKETS,
 ):
     """Merge every arriving leg record into the current-legs table: newest loaded_at wins."""
     legs = _source(spark, source, schema, files_per_batch)
-    return run_to_completion(legs.writeStream.foreachBatch(leg_merger(table)), checkpoint)
+    return run_to_completion(legs.writeStream.foreachBatch(leg_merger(table, buckets)), checkpoint)
+
+
+def _leg_table(path: str, buckets: int = BUCKETS) -> BucketedTable:
+    return BucketedTable(path, ("leg_id",), buckets)
+
 
+def _newest_legs(rows: DataFrame) -> DataFrame:
+    return newest(rows, "leg_id", "loaded_at")
 
-def leg_merger(table: str, every: int = FOLD_EVERY):
+
+def leg_merger(table: str, buckets: int = BUCKETS):
     """A function (rows, epoch) that merges leg records into the stored current-legs table.
 
     An older or equal version changes nothing, so the table depends only on the set of records
     merged, not on their order, on repeats or on replayed batches.
     """
-    def current(rows: DataFrame) -> DataFrame:
-        return newest(rows, "leg_id", "loaded_at")
-
-    return epoch_writer(table, current, current, every)
+    return lambda rows, epoch: _leg_table(table, buckets).merge(_newest_legs(rows), epoch, _newest_legs)
 
 
 def read_leg_current(spark: SparkSession, table: str) -> DataFrame:
     """The current-legs table: the newest stored version of each leg."""
-    return newest(read_epochs(spark, table), "leg_id", "loaded_at").drop("epoch")
+    return _leg_table(table).read(spark)
 
 
 def run_delay_monthly(
-    spark: SparkSession, source: str, schema: T.StructType, carriers: DataFrame, table: str, checkpoint: str,
-    files_per_batch: int = 1,
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1,
 ):
-    """Keep the monthly delay averages current; each batch re-emits the groups it touched."""
+    """Keep the sums and counts behind the monthly delay averages current."""
     legs = complete_times(not_cancelled(_source(spark, source, schema, files_per_batch)))
     per_leg = legs.select(
         F.col("op_unique_carrier").alias("OP_UNIQUE_CARRIER"), F.col("year").alias("YEAR"),
@@ -71,34 +73,35 @@ def run_delay_monthly(
         clock_delay("arr_time", "crs_arr_time").alias("ARR_DELAY"),
         clock_delay("dep_time", "crs_dep_time").alias("DEP_DELAY"),
     )
-    running = per_leg.groupBy(*DELAY_KEYS).agg(*[F.avg(c).alias(c) for c in [*DELAY_CAUSES, "ARR_DELAY", "DEP_DELAY"]])
-    lookup = carriers.select(F.col("code").alias("_code"), F.col("description").alias("_description"))
 
-    def named(batch: DataFrame) -> DataFrame:
-        joined = lookup_join(batch, lookup, "OP_UNIQUE_CARRIER", "_code", "left")
-        return joined.withColumn("UNIQUE_CARRIER_NAME", clean_carrier_name("_description")).select(*DELAY_MONTHLY_COLUMNS)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        sums = [f(c).alias(c + end) for c in DELAYS for f, end in ((F.sum, ""), (F.count, "_N"))]
+        _delay_table(table).merge(batch.groupBy(*DELAY_KEYS).agg(*sums), epoch, summed(DELAY_KEYS))
 
-    writer = running.writeStream.outputMode("update").foreachBatch(
-        epoch_writer(table, named, lambda log: latest_rows(log, DELAY_KEYS))
-    )
-    return run_to_completion(writer, checkpoint)
+    return run_to_completion(per_leg.writeStream.foreachBatch(merge), checkpoint)
+
+
+def _delay_table(path: str) -> BucketedTable:
+    return BucketedTable(path, ("YEAR", "MONTH"))
 
 
-def read_delay_monthly(spark: SparkSession, table: str) -> DataFrame:
-    """The current monthly delay averages: each group's rows from its latest epoch."""
-    return latest_rows(read_epochs(spark, table), DELAY_KEYS).select(*DELAY_MONTHLY_COLUMNS)
+def read_delay_monthly(spark: SparkSession, table: str, carriers: DataFrame) -> DataFrame:
+    """The current monthly delay averages, with the names that ``carriers`` lists."""
+    means = [F.try_divide(c, f"{c}_N").alias(c) for c in DELAYS]
+    lookup = carriers.select(F.col("code").alias("_code"), F.col("description").alias("_description"))
+    joined = lookup_join(_delay_table(table).read(spark).select(*DELAY_KEYS, *means), lookup, "OP_UNIQUE_CARRIER", "_code", "left")
+    return joined.withColumn("UNIQUE_CARRIER_NAME", clean_carrier_name("_description")).select(*DELAY_MONTHLY_COLUMNS)
 
 
 def run_traffic_upsert(
-    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, table: str, checkpoint: str, files_per_batch: int = 1,
+    buckets: int = BUCKETS,
 ):
     """Merge arriving segment reports into the monthly domestic traffic table.
 
-    Segment ids already merged are dropped by the stream's de-duplication state; each batch adds
-    its new segments' partial sums and counts per group to the table.
+    The ids of merged segments are stored beside it, so a redelivered one is passed over. Each batch
+    adds the sums and counts of its new segments per group to the table.
     """
-    seg = domestic(_source(spark, source, schema, files_per_batch)).dropDuplicates(["segment_id"])
-
     def partials(batch: DataFrame) -> DataFrame:
         rows = batch.select(
             F.col("unique_carrier").alias("UNIQUE_CARRIER"),
@@ -110,39 +113,36 @@ def run_traffic_upsert(
             F.try_divide("passengers", "seats").alias("ratio"),
         )
         return rows.groupBy(*TRAFFIC_GROUP_COLUMNS).agg(
-            F.sum("passengers").alias("p"), F.count("passengers").alias("p_n"),
-            F.sum("seats").alias("s"), F.count("seats").alias("s_n"),
-            F.sum("ratio").alias("r"), F.count("ratio").alias("r_n"),
-            F.sum("freight").alias("f"), F.count("freight").alias("f_n"),
-            F.sum("mail").alias("m"), F.count("mail").alias("m_n"),
-            F.sum("distance").alias("d"), F.count("distance").alias("d_n"),
+            F.sum("passengers").alias("p"), F.sum("seats").alias("s"), F.sum("freight").alias("f"), F.sum("mail").alias("m"),
+            F.sum("ratio").alias("r"), F.count("ratio").alias("r_n"), F.sum("distance").alias("d"), F.count("distance").alias("d_n"),
         )
 
-    return run_to_completion(seg.writeStream.outputMode("append").foreachBatch(
-        epoch_writer(table, partials, lambda log: _summed(log, TRAFFIC_GROUP_COLUMNS))
-    ), checkpoint)
+    merged = BucketedTable(f"{table}/merged", ("segment_id",), buckets)
 
+    def merge(batch: DataFrame, epoch: int) -> None:
+        new = batch.dropDuplicates(["segment_id"])
+        known = merged.read_touched(new.select("segment_id"), epoch)
+        if known is not None:
+            new = new.join(known, "segment_id", "left_anti")
+        _traffic_table(table).merge(partials(new), epoch, summed(TRAFFIC_GROUP_COLUMNS))
+        merged.merge(new.select("segment_id"), epoch, DataFrame.distinct)
 
-def _summed(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored partial sums added up per key."""
-    sums = [F.sum(c).alias(c) for c in log.columns if c not in (*keys, "epoch")]
-    return log.groupBy(*keys).agg(*sums, F.max("epoch").alias("epoch"))
+    segments = domestic(_source(spark, source, schema, files_per_batch))
+    return run_to_completion(segments.writeStream.foreachBatch(merge), checkpoint)
 
 
-def read_traffic_upsert(spark: SparkSession, table: str) -> DataFrame:
-    """The monthly domestic traffic table folded from every epoch's partial sums."""
-    log = read_epochs(spark, table)
+def _traffic_table(path: str) -> BucketedTable:
+    return BucketedTable(f"{path}/months", ("YEAR", "MONTH"))
 
-    def total(v: str, n: str) -> F.Column:
-        return F.when(F.sum(n) > 0, F.sum(v))
 
-    agg = log.groupBy(*TRAFFIC_GROUP_COLUMNS).agg(
-        total("p", "p_n").alias("Passengers"), total("s", "s_n").alias("Seats"),
-        F.try_divide(total("r", "r_n"), F.sum("r_n")).alias("Occupancy_Ratio"),
-        total("f", "f_n").alias("Freight"), total("m", "m_n").alias("Mail"),
-        F.try_divide(total("d", "d_n"), F.sum("d_n")).alias("Distance"),
-    )
-    return agg.withColumn("CARRIER_ORIGIN", data_source_label("DATA_SOURCE")).select(*TRAFFIC_MONTHLY_COLUMNS)
+def read_traffic_upsert(spark: SparkSession, table: str) -> DataFrame:
+    """The monthly domestic traffic table from its stored sums and counts."""
+    rows = _traffic_table(table).read(spark)
+    return rows.select(
+        *TRAFFIC_GROUP_COLUMNS, F.col("p").alias("Passengers"), F.col("s").alias("Seats"),
+        F.try_divide("r", "r_n").alias("Occupancy_Ratio"), F.col("f").alias("Freight"), F.col("m").alias("Mail"),
+        F.try_divide("d", "d_n").alias("Distance"), data_source_label("DATA_SOURCE").alias("CARRIER_ORIGIN"),
+    ).select(*TRAFFIC_MONTHLY_COLUMNS)
 
 
 def run_load_monitor(
@@ -151,31 +151,33 @@ def run_load_monitor(
     """Record, per delivered file, arriving rows, load times, flight dates and the legs they cover."""
     legs = _source(spark, source, schema, files_per_batch).select("source_file", "leg_id", "loaded_at", "fl_date")
 
-    def partials(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("source_file", "leg_id").agg(
+    def merge(batch: DataFrame, epoch: int) -> None:
+        arrived = batch.groupBy("source_file", "leg_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
             F.min("fl_date").alias("min_fl_date"), F.max("fl_date").alias("max_fl_date"),
         )
+        _monitor_table(table).merge(arrived, epoch, lambda rows: _totals(rows, "source_file", "leg_id"))
+
+    return run_to_completion(legs.writeStream.foreachBatch(merge), checkpoint)
+
 
-    return run_to_completion(legs.writeStream.outputMode("append").foreachBatch(
-        epoch_writer(table, partials, _legs_of_files)
-    ), checkpoint)
+def _monitor_table(path: str) -> BucketedTable:
+    return BucketedTable(path, ("source_file",))
 
 
-def _legs_of_files(log: DataFrame) -> DataFrame:
-    """Stored counts and times added up per file and leg."""
-    return log.groupBy("source_file", "leg_id").agg(
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Stored numbers of rows and times put together per ``keys``."""
+    return rows.groupBy(*keys).agg(
         F.sum("rows").alias("rows"), F.min("first_loaded_at").alias("first_loaded_at"),
         F.max("last_loaded_at").alias("last_loaded_at"), F.min("min_fl_date").alias("min_fl_date"),
-        F.max("max_fl_date").alias("max_fl_date"), F.max("epoch").alias("epoch"),
+        F.max("max_fl_date").alias("max_fl_date"),
     )
 
 
 def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
     """Per delivered file: rows, distinct legs, first and last load time, first and last flight day."""
-    per_leg = _legs_of_files(read_epochs(spark, table))
-    return per_leg.groupBy("source_file").agg(
+    return _monitor_table(table).read(spark).groupBy("source_file").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("legs"),
         F.min("first_loaded_at").alias("first_loaded_at"), F.max("last_loaded_at").alias("last_loaded_at"),
         F.min("min_fl_date").alias("min_fl_date"), F.max("max_fl_date").alias("max_fl_date"),
@@ -184,48 +186,49 @@ def read_load_monitor(spark: SparkSession, table: str) -> DataFrame:
 
 def run_cancellation_alerts(
     spark: SparkSession, source: str, schema: T.StructType, legs: str, alerts: str, checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1, buckets: int = BUCKETS,
 ):
     """Keep the cancellations of every airport and day current as leg records arrive."""
     rows = _source(spark, source, schema, files_per_batch).select("leg_id", "loaded_at", *ALERT_KEYS, "cancelled")
-    return run_to_completion(rows.writeStream.foreachBatch(alert_writer(legs, alerts)), checkpoint)
+    return run_to_completion(rows.writeStream.foreachBatch(alert_writer(legs, alerts, buckets)), checkpoint)
 
 
-def alert_writer(legs: str, alerts: str, every: int = FOLD_EVERY):
-    """A function (rows, epoch) that merges leg records and recounts the airport-days they touch.
+def alert_writer(legs: str, alerts: str, buckets: int = BUCKETS):
+    """A function (rows, epoch) that merges leg records and corrects the counts of their airport-days.
 
-    An airport-day is touched when it holds any version of an arriving leg, so a leg that a
-    restatement cancels, revives or moves to another day corrects both days.
+    A leg counts where its newest version says. One that a restatement cancels, revives or moves to
+    another day is taken off the old count and added to the new one, so a batch reads only the legs
+    and days it touches.
     """
-    merge = leg_merger(legs, every)
-    store = epoch_writer(alerts, fold=lambda log: latest_rows(log, ALERT_KEYS), every=every)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        merge(batch, epoch_id)
-        # Folds of this epoch are passed over: they no longer hold the versions just replaced.
-        store(_recounted(read_epochs(batch.sparkSession, legs, before=epoch_id), epoch_id), epoch_id)
+    stored = _leg_table(legs, buckets)
+
+    def counted(versions: DataFrame, sign: int) -> DataFrame:
+        cancelled = F.when(F.col("cancelled") == 1, sign).otherwise(0)
+        return versions.select(*ALERT_KEYS, F.lit(sign).cast("bigint").alias("legs"), cancelled.cast("bigint").alias("cancelled_legs"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        arrived = _newest_legs(batch)
+        known = stored.read_touched(arrived, epoch)
+        if known is None:
+            changes = counted(arrived, 1)
+        else:
+            before = known.join(arrived, "leg_id", "left_semi")
+            changes = counted(_newest_legs(before.unionByName(arrived)), 1).unionByName(counted(before, -1))
+        _alert_table(alerts).merge(summed(ALERT_KEYS)(changes), epoch, summed(ALERT_KEYS))
+        stored.merge(arrived, epoch, _newest_legs)
 
     return write
 
 
-def _recounted(versions: DataFrame, epoch_id: int) -> DataFrame:
-    """Current and cancelled legs of the airport-days that legs of one epoch are or were in."""
-    versions = versions.withColumn("place", F.struct(*ALERT_KEYS))  # null parts of a struct are equal in joins
-    arrived = versions.where(F.col("epoch") == epoch_id).select("leg_id").distinct()
-    places = versions.join(arrived, "leg_id", "left_semi").select("place").distinct()
-    affected = versions.join(places, "place", "left_semi").select("leg_id").distinct()
-    current = newest(versions.join(affected, "leg_id", "left_semi"), "leg_id", "loaded_at")
-    counts = current.groupBy("place").agg(
-        F.count(F.lit(1)).alias("legs"), F.count_if(F.col("cancelled") == 1).alias("cancelled_legs")
-    )
-    return places.join(counts, "place", "left").select("place.*", "legs", "cancelled_legs")
+def _alert_table(path: str) -> BucketedTable:
+    return BucketedTable(path, ("fl_date",))
 
 
 def read_cancellation_alerts(
     spark: SparkSession, alerts: str, least_cancelled: int = 10, least_share: float = 0.2
 ) -> DataFrame:
     """Airport-days on which many legs, and a large share of all legs, are cancelled at present."""
-    days = latest_rows(read_epochs(spark, alerts), ALERT_KEYS)
+    days = _alert_table(alerts).read(spark)
     share = F.try_divide("cancelled_legs", "legs")
     return days.where((F.col("cancelled_legs") >= least_cancelled) & (share >= least_share)).select(
         *ALERT_KEYS, "legs", "cancelled_legs", share.alias("cancel_share")
@@ -240,12 +243,13 @@ def run_epidemic_feed(
     return run_to_completion(feed.writeStream.foreachBatch(feed_merger(table)), checkpoint)
 
 
-def feed_merger(table: str, every: int = FOLD_EVERY):
-    """A function (rows, epoch) that stores feed rows; folds keep exact repeats once."""
-    def once(log: DataFrame) -> DataFrame:
-        return log.groupBy(*[c for c in log.columns if c != "epoch"]).agg(F.max("epoch").alias("epoch"))
+def _feed_table(path: str) -> BucketedTable:
+    return BucketedTable(path, ("date",))
+
 
-    return epoch_writer(table, DataFrame.distinct, once, every)
+def feed_merger(table: str):
+    """A function (rows, epoch) that stores feed rows, exact repeats once."""
+    return lambda rows, epoch: _feed_table(table).merge(rows.distinct(), epoch, DataFrame.distinct)
 
 
 def read_epidemic_spikes(
@@ -255,8 +259,7 @@ def read_epidemic_spikes(
 
     The mean needs ``least_prior`` days with a value. Rows without a valid date do not count.
     """
-    feed = read_epochs(spark, table).drop("epoch").distinct()
-    daily = feed.withColumn("day", strict_date("date")).where(F.col("day").isNotNull()).groupBy("state", "day").agg(
+    daily = _feed_table(table).read(spark).withColumn("day", strict_date("date")).where(F.col("day").isNotNull()).groupBy("state", "day").agg(
         F.sum("actuals.newCases").alias("new_cases")
     )
     before = Window.partitionBy("state").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)

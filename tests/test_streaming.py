@@ -2,10 +2,14 @@
 
 import datetime as dt
 import itertools
+from contextlib import nullcontext
+
+import pytest
 
 from skylane.streaming.jobs import (
     alert_writer, feed_merger, leg_merger, read_cancellation_alerts, read_epidemic_spikes, read_leg_current,
 )
+from skylane.streaming.sinks import BucketedTable, summed
 
 
 def test_merged_legs_depend_only_on_the_records(spark, tmp_path):
@@ -17,28 +21,61 @@ def test_merged_legs_depend_only_on_the_records(spark, tmp_path):
     batches = [batch((1, 3), (2, 1)), batch((1, 2), (2, 5), (2, 4)), batch((3, 1), (3, 1), (1, 3))]
     for n, order in enumerate(itertools.islice(itertools.permutations(batches), 0, 6, 2)):
         table = str(tmp_path / f"legs{n}")
-        merge = leg_merger(table, every=2)
+        merge = leg_merger(table)
         for epoch, rows in enumerate(order):
             merge(rows, epoch)
             merge(rows, epoch)  # replayed after a stop
         assert sorted(r.value for r in read_leg_current(spark, table).collect()) == ["1-3", "2-5", "3-1"]
 
 
-def test_old_batches_are_folded(spark, tmp_path):
-    table = str(tmp_path / "legs")
-    merge = leg_merger(table, every=2)
-    for epoch in range(5):
-        rows = [(i, dt.datetime(2021, 1, 1 + epoch)) for i in range(epoch + 1)]
-        merge(spark.createDataFrame(rows, "leg_id long, loaded_at timestamp"), epoch)
-    assert read_leg_current(spark, table).count() == 5
-    folded = spark.read.parquet(f"{table}/folded/epoch=3")
-    assert folded.count() == 4
-    assert {r.loaded_at.day for r in folded.collect()} == {4}
+def test_small_batches_rewrite_few_buckets(spark, tmp_path):
+    table = BucketedTable(str(tmp_path / "sums"), ("k",), 64)
+
+    def merge(epoch, *keys):
+        table.merge(spark.createDataFrame([(k, 1) for k in keys], "k long, n long"), epoch, summed(["k"]))
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "sums" / "rows").rglob("part-*")}
+
+    merge(0, *range(500))
+    merge(1, *range(500))
+    before = files()
+    merge(2, 7)
+    replaced = before.items() - files().items()
+    assert 1 <= len({f.parent.parent for f, _ in replaced}) <= 1
+    for epoch in range(3, 9):
+        merge(epoch, 7)
+    assert len(files()) == len(before)  # replaced files are gone
+    assert {(r.k, r.n) for r in table.read(spark).collect()} == {(k, 9 if k == 7 else 2) for k in range(500)}
+
+
+@pytest.mark.parametrize("stop", ["before rows", "after rows", "after all"])
+def test_a_batch_replayed_after_a_stop_counts_once(spark, tmp_path, stop):
+    table = BucketedTable(str(tmp_path / "sums"), ("k",), 4)
+    rows = spark.createDataFrame([(k % 10, 1) for k in range(30)], "k long, n long")
+    for epoch in range(4):
+        seen = []
+
+        def halting(both):
+            seen.append(both)
+            if stop == "before rows":
+                raise InterruptedError
+            return summed(["k"])(both)
+
+        with pytest.raises(InterruptedError) if stop == "before rows" else nullcontext():
+            table.merge(rows, epoch, halting)
+        if stop == "after rows":  # the record of current sides is incomplete
+            (tmp_path / "sums" / "current" / str(epoch % 2) / "_SUCCESS").unlink()
+        if epoch:
+            visible = epoch if stop != "after all" else epoch + 1
+            assert {r.n for r in table.read(spark).collect()} == {3 * visible}
+        table.merge(rows, epoch, summed(["k"]))
+    assert {(r.k, r.n) for r in table.read(spark).collect()} == {(k, 12) for k in range(10)}
 
 
 def test_alerts_follow_restated_legs(spark, tmp_path):
     legs, alerts = str(tmp_path / "legs"), str(tmp_path / "alerts")
-    write = alert_writer(legs, alerts, every=2)
+    write = alert_writer(legs, alerts)
 
     def arrive(epoch, *rows):
         batch = spark.createDataFrame(
@@ -67,7 +104,7 @@ def test_spikes_do_not_depend_on_arrival_order(spark, tmp_path):
     spike = feed(("NY", "2021-01-08", 121), ("NY", "2021-01-08", 121), ("NY", "2021-01-09", 120), ("NJ", "2021-01-08", 500))
     for name, batches in {"early": [week, spike, week], "late": [spike, week, spike]}.items():
         table = str(tmp_path / name)
-        merge = feed_merger(table, every=2)
+        merge = feed_merger(table)
         for epoch, rows in enumerate(batches):
             merge(rows, epoch)
         found = read_epidemic_spikes(spark, table).collect()
