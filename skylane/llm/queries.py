@@ -34,7 +34,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of each document, beside its source's size and target."""
-    mixed = mixed_copies(read_table(spark, data_dir, "documents"))
+    mixed = mixed_copies(read_table(spark, data_dir, "documents"), ["doc_id"])
     return mixed.select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )

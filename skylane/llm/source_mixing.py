@@ -12,6 +12,8 @@ and hash, cells are summed, and only the cells' sums are run through in order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,20 +50,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 
 def mixed_copies(
-    docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
+    docs: DataFrame, keep: Sequence[str] = ("*",), source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
     weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 1, buckets: int = 1024,
 ) -> DataFrame:
-    """Every row of ``docs`` in a struct ``row`` with how many times the mix takes it.
+    """Columns ``keep`` of every row in a struct ``row``, with how many times the mix takes it.
+
+    Only these columns are shuffled, so leave out texts that aren't needed.
 
     Returns (row, size, source_size, target, copies). Size counts words; a null text has none, and
     a null source is a source of its own. An empty source has target 0. The offsets depend only on
-    ``seed`` and the source, and ties are ordered by id and text, so reruns agree. ``buckets``
-    spreads the documents of one source and size class over that many tasks.
+    ``seed`` and the source, and ties are ordered by id and text, so reruns agree. An empty table
+    gives an empty result. ``buckets`` spreads the documents of one source and size class over that many tasks.
     """
     key = F.struct(F.col(source_col).alias("source"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(
-        F.struct("*").alias("row"), key.alias("key"), word_count(F.col(text_col)).alias("size"),
+        F.struct(*keep).alias("row"), key.alias("key"), word_count(F.col(text_col)).alias("size"),
         F.xxhash64(F.col(id_col), text).alias("hash"), F.col(id_col).alias("id"),
     ).withColumn("class", F.floor(4 * F.log2(F.col("size") + F.lit(1))).cast("int")).withColumn(
         "bucket", F.pmod("hash", F.lit(buckets)).cast("int")
