@@ -52,7 +52,7 @@ def _named_blocks(docs: DataFrame, text_col: str, block_chars: int) -> tuple[Dat
 
 def exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
-    block_chars: int = 16384,
+    block_chars: int = 512,
 ) -> DataFrame:
     """For each row: which row of its group of identical texts stays.
 
@@ -62,8 +62,9 @@ def exact_copies(
     empty result. ``carry`` names small columns to pass through.
 
     Only different blocks are shuffled as text, after each task has dropped its own repeats. All
-    later steps move integers. A text copied millions of times is one key of plain joins, which
-    adaptive execution can split, and one row of the aggregation.
+    later steps move integers. A text copied millions of times is one row of each aggregation. Its
+    result is stored before the join with the single texts, where adaptive execution then splits the
+    many rows of such a text.
     """
     names, hashes = _named_blocks(docs, text_col, block_chars)
     found = F.transform(
@@ -91,9 +92,9 @@ def exact_copies(
         names = _numbered(pairs.select("first", "second").distinct())
         level = cut_lineage(pairs.join(names, ["first", "second"]).select("uid", "info", "blocks", "left", "pos", "name"))
         named = named.unionByName(level.where("left = 1"))
-    groups = named.groupBy("blocks", "name").agg(
+    groups = cut_lineage(named.groupBy("blocks", "name").agg(
         F.max(F.struct(F.col(f"info.{id_col}").alias("id"), "uid")).alias("keep"), F.count(F.lit(1)).alias("group_size")
-    )
+    ))
     return named.join(groups, ["blocks", "name"]).select(
         "info.*", F.col("keep.id").alias("keep_id"), "group_size", (F.col("uid") == F.col("keep.uid")).alias("kept")
     )
