@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -37,6 +38,9 @@ def test_languages_are_told_apart_on_texts_not_seen(spark):
     odd = identified(odd_documents(spark), model, ["text"]).collect()
     assert {r.lang_pred for r in odd if not any(c.isalpha() for c in r.text or "")} == {"und"}
     assert all(r.lang_pred in SYLLABLES for r in odd if any(c.isalpha() for c in r.text or ""))
+    signs = spark.createDataFrame([("½ ² Ⅷ ①",), ("3 + 4",)], "text string")
+    assert {r.lang_pred for r in identified(signs, model, ["text"]).collect()} == {"und"}
+    assert identified(signs.limit(0), model, ["text"]).collect() == []
     none = fit_languages(table(1).where("false"))
     assert {r.lang_pred for r in identified(table(2), none, ["text"]).collect()} == {"und"}
 
@@ -162,6 +166,27 @@ def test_short_article_beside_a_longer_advertisement():
     assert main_text(f"<div class=ad>{PARAGRAPH}</div><article><h1>Title</h1><p>A short text.</p></article>") == "Title\nA short text."
 
 
+ARTICLE = f"<h1>Title</h1><p>{PARAGRAPH * 3}</p><p>Short.</p><p>{PARAGRAPH * 2}</p>"
+ARTICLE_TEXT = f"Title\n{(PARAGRAPH * 3).strip()}\nShort.\n{(PARAGRAPH * 2).strip()}"
+
+
+@pytest.mark.parametrize("page", [
+    "<div>%s</div><div class=comments>" + f"<p>{PARAGRAPH * 5}</p>" * 9 + "</div>",  # a thread longer than the article
+    "<div>One sentence before it.</div><div>%s</div><div>And one sentence behind.</div>",
+    "<article>%s<ul><li>Mail</li><li>Print</li></ul></article><p>Not a part.</p>",
+    "<div class=sidebar><p>Not a part.</p></div><div class='has-sidebar'>%s</div>",
+])
+def test_surroundings_stay_out(page):
+    assert main_text(page % ARTICLE) == ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("part", ["<div>", '<a "', "<div class=menu>a", "<b><p>", "</p>", '<a ="'])
+def test_broken_pages_take_time_in_proportion(part):
+    begun = time.process_time()
+    main_text(part * 50_000 + ">x")
+    assert time.process_time() - begun < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p>a<p", "<script>x", "<!-- never closed", "</p></p>", "<p>" * 3000 + "deep", "<a <b>x</b>"]
     rows = extracted_pages(spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string"), ["page_id"]).collect()
