@@ -22,6 +22,10 @@ from skylane.llm.texts import slices
 from skylane.llm.tokens import encoder
 
 
+#: Bytes that a document takes up in a group at least.
+ROW_BYTES = 64
+
+
 def cut_points(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document: full ones behind a first one that may be shorter."""
     first = length % capacity or capacity
@@ -147,11 +151,11 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
     return bins
 
 
-def pack(pieces: DataFrame, documents: int, capacity: int = 2048, group: int = 8_000) -> DataFrame:
+def pack(pieces: DataFrame, groups: int, capacity: int = 2048) -> DataFrame:
     """``pieces`` with the sequence that holds each and its place there.
 
-    Adds sequence_id (any different numbers) and offset (gapless from 0). ``documents`` is the
-    number of documents; pieces are dealt evenly, whatever their ids, to tasks of about ``group``.
+    Adds sequence_id (any different numbers) and offset (gapless from 0). Pieces are dealt evenly,
+    whatever their ids, to ``groups`` tasks, which pack their own.
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
@@ -173,17 +177,20 @@ def pack(pieces: DataFrame, documents: int, capacity: int = 2048, group: int = 8
         placed = table.take(pa.array(order)).append_column("sequence_id", pa.array(task + bins[order]))
         yield from placed.append_column("offset", pa.array(ends - lengths[order] - begins)).to_batches(max_chunksize=10_000)
 
-    even = pieces.repartition(max(1, -(-documents // group)))
-    return even.mapInArrow(run, schema + ", sequence_id bigint, offset bigint")
+    return pieces.repartition(groups).mapInArrow(run, schema + ", sequence_id bigint, offset bigint")
 
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
-    end_id: int = 0, with_ids: bool = False,
+    end_id: int = 0, with_ids: bool = False, group_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Every document's pieces with their place in the packed sequences; see ``token_pieces``.
 
     Rows with equal or null ids are packed like any others. An empty table gives no sequences.
+    Documents are packed in groups of about ``group_bytes`` of text, which bounds their tokens too: a
+    token has a byte at least. Very short documents count as ROW_BYTES.
     """
+    size = F.sum(F.greatest(F.coalesce(F.octet_length(text_col), F.lit(0)), F.lit(ROW_BYTES)))
+    groups = 1 + (docs.agg(size).first()[0] or 0) // group_bytes
     pieces = token_pieces(docs, tokenizer, id_col, text_col, capacity, end_id, with_ids)
-    return pack(pieces, docs.count(), capacity)
+    return pack(pieces, groups, capacity)
