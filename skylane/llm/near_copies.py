@@ -184,7 +184,8 @@ def near_copies(
     parts = connected_components(fingerprint_links(groups, budget)).select(F.col("node").alias("fp"), "component")
     joined = groups.join(parts, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     firsts = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = joined.join(firsts, "component").select("fp", "component_id")
+    # Stored, so that adaptive execution can split the many rows of one fingerprint.
+    named = cut_lineage(joined.join(firsts, "component").select("fp", "component_id"))
     return marked.join(named, "fp").select(id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
