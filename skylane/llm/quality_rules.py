@@ -151,7 +151,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, examples: int = 20_000, id_col
     share = examples / max(examples, known.count())
     chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    found = with_statistics(texts, ["quality"], text_col).toPandas()
+    # In the order of a hash, whatever order and parts the rows are read in.
+    found = with_statistics(texts, ["quality", id_col], text_col).orderBy(F.xxhash64(id_col), *RATES, "quality").toPandas()
     return learn_rules({r: found[r].to_numpy(float) for r in RATES}, found["quality"].to_numpy() == 0)
 
 
