@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from skylane.llm.texts import map_texts
 
 FEATURES = 4096
-LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
 #: Bytes of a text counted at once; longer texts are counted piece by piece.
@@ -147,7 +146,7 @@ def identified(docs: DataFrame, model: LanguageModel | None, keep: list[str], te
     model.
     """
     def predict(text: str) -> tuple[str, float]:
-        return model.predict(text) if model and LETTER.search(text) else (UNKNOWN, 0.0)
+        return model.predict(text) if model and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
 
     return map_texts(
         docs, text_col, keep, [("lang_pred", "string"), ("score", "double")],
