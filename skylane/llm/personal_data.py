@@ -23,6 +23,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Repeats that never give back what they took keep long runs of digits linear.
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+#: Groups of digits that may hold a card number among others.
+GROUPS = re.compile(r"[0-9]++(?:[\x20.-][0-9]++)*+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
 #: Characters of an IBAN by its country.
@@ -82,6 +84,30 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
                 break
 
 
+def _cards(text: str) -> Iterator[tuple[int, int]]:
+    """Groups of digits with a word for cards before them whose first 16 to 19 digits pass the Luhn check.
+
+    Other digits may stand around them, such as the month in which a card ends.
+    """
+    for run in GROUPS.finditer(text):
+        if len(run[0]) < 16:
+            continue
+        groups, done = [*re.finditer("[0-9]+", run[0])], 0
+        for i, first in enumerate(groups):
+            start = run.start() + first.start()
+            if start < done or not CONTEXT["card"].search(text, max(0, start - CONTEXT_CHARS), start):
+                continue
+            digits = ""
+            for group in groups[i:]:
+                digits += group[0] if len(group[0]) < 20 else "0" * 20
+                if len(digits) > 19:
+                    break
+                if len(digits) >= 16 and luhn(digits):
+                    done = run.start() + group.end()
+                    yield start, done
+                    break
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -128,6 +154,8 @@ def scored_spans(text: str, taken: list[Span]) -> list[Span]:
         used[a:b] = b"\1" * (b - a)
     for a, b in _ibans(text):
         claim("iban", a, b)
+    for a, b in _cards(text):
+        claim("card_in_context", a, b)
     for m in NUMBER.finditer(text):
         digits, before = _digits(m[0]), text[max(0, m.start() - CONTEXT_CHARS) : m.start()]
         for kind, sizes, check in (("card", range(13, 16), luhn), ("id", range(8, 13), None), ("phone", range(7, 13), None)):
@@ -156,7 +184,8 @@ def personal_data(docs: DataFrame, keep: list[str], text_col: str = "text", with
     """Columns ``keep`` and the personal data of every whole text: counts per base kind, and spans.
 
     Adds n_email, n_ip, n_card, n_phone, base_spans, spans (base ones first) and, if asked for,
-    masked_text. A null or empty text has none.
+    masked_text. A null or empty text has none. Equal rows give equal results, and an empty table an
+    empty one.
     """
     def worker():
         def derive(texts: list[str]) -> list[list]:

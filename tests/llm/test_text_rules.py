@@ -105,6 +105,15 @@ def test_ibans_end_before_the_words_behind_them(text):
     assert masked(plain, [s for s in scored_spans(plain, []) if s[0] == "iban"]) == re.sub("<[^>]+>", "<iban>", text)
 
 
+@pytest.mark.parametrize("text", [  # card numbers published for testing payments
+    "card <4111 1111 1111 1111> 12/26", "Visa: <4111 1111 1111 1111> 123", "credit card <4111.1111.1111.1111>.",
+    "card 2 <4111 1111 1111 1111> 12", "order 4111.1111.1111.1111", "card 4111 1111 1111 1112 12/26",
+])
+def test_cards_end_before_the_digits_behind_them(text):
+    plain = re.sub("[<>]", "", text)
+    assert masked(plain, base_spans(plain) + scored_spans(plain, base_spans(plain))) == re.sub("<[^>]+>", "<card_in_context>", text)
+
+
 def test_personal_data_of_odd_and_long_texts(spark):
     docs = odd_documents(spark)
     rows = personal_data(docs, ["doc_id", "text"], with_masked=True).collect()
