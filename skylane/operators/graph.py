@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame, groups: Sequence[str] = (), src: str
     of a node to the node's smallest neighbour, the second every smaller one, until the edges no
     longer change and each component is a star around its smallest node. The number of rounds
     grows with the logarithm of the graph's size, not with its diameter. Edges with a null end
-    are ignored. A node with very many neighbours is one row of an aggregation and the hot key of
-    a plain join, which adaptive execution splits; its neighbours are never gathered in a list.
+    are ignored. A node's neighbours are never gathered in a list. One with very many is one row of
+    an aggregation and one key of the join with its result.
     """
     g = list(groups)
     hi, lo = F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")
