@@ -65,6 +65,8 @@ def test_patterns_and_misnamed_files(spark, tmp_path, deliver, land):
     spark.createDataFrame([(1,)], "wrong long").coalesce(1).write.option("header", True).csv(wrong)
     accepted, _, misnamed = land(str(tmp_path / "in" / "m0*" / "*.csv"))
     assert accepted == [1, 2] and len(misnamed) == 1
+    accepted, _, misnamed = land(wrong)  # nothing to land: what is stored stays
+    assert accepted == [1, 2] and len(misnamed) == 1
     with pytest.raises(FileNotFoundError):
         land(str(tmp_path / "in" / "none*"))
 
