@@ -71,6 +71,24 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst")
     return reached
 
 
+def path_lengths(links: DataFrame) -> DataFrame:
+    """Least total length of a path from every node to every node it leads to: (src, dst, length).
+
+    ``links`` has the same columns, with lengths of 0 or more. Each round adds a link to the paths that the
+    round before found or shortened. The result has a row per connected pair, so it suits graphs of
+    regions or hubs, not of single flights.
+    """
+    links = cut_lineage(links.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    steps = links.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("length").alias("step"))
+    known = new = links
+    while not new.isEmpty():
+        longer = new.join(steps, "dst").select("src", F.col("next").alias("dst"), (F.col("length") + F.col("step")).alias("length"))
+        best = cut_lineage(known.unionByName(longer).groupBy("src", "dst").agg(F.min("length").alias("length")))
+        new = best.join(known, ["src", "dst", "length"], "left_anti")
+        known = best
+    return known
+
+
 def pagerank(
     edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight", damping: float = 0.85,
     tolerance: float = 1e-12,

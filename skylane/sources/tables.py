@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylane.schemas import FEED_FIELDS
 
-TABLES = ("flight_legs", "segment_traffic", "state_daily", "carrier_lookup", "state_points", "airports")
+TABLES = ("flight_legs", "leg_status", "segment_traffic", "state_daily", "carrier_lookup", "state_points", "airports")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

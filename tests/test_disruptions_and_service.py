@@ -7,7 +7,7 @@ from skylane.operators.runs import number_runs, pairs_in_range
 from skylane.plans import sql_text
 from skylane.plans.legs import disruptions
 from skylane.plans.traffic import service
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, table
 
 CASES = [
     (disruptions, "legs", "missed_connections_monthly"), (disruptions, "legs", "delay_chain_roots"),
@@ -23,14 +23,6 @@ def test_result_matches_sql(spark, data_root, folder, module, package, name):
     assert_matches_sql(getattr(module, name)(spark, data_dir), sql_text(f"skylane.plans.{package}", name), data_dir)
 
 
-def table(spark, tmp_path, name, source, rows):
-    """A table of the columns of ``source``, null but for those given in ``rows``, written under ``tmp_path``."""
-    schema = spark.read.parquet(source).schema
-    given = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
-    given.write.parquet(f"{tmp_path}/{name}.parquet")
-    return str(tmp_path)
-
-
 def leg(leg_id, tail, origin, dest, departs, arrives, **more):
     return {
         "leg_id": leg_id, "tail_num": tail, "op_unique_carrier": "AA", "fl_date": dt.date(2020, 5, 1), "year": 2020, "month": 5,
