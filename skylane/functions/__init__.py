@@ -1,4 +1,4 @@
-"""Column-level functions: clocks, names and dates."""
+"""Column-level functions: clocks, names, dates and places."""
 
 from skylane.functions.clock import (
     clock_delay,
@@ -15,16 +15,19 @@ from skylane.functions.names import (
     clean_carrier_name,
     data_source_label,
 )
+from skylane.functions.places import EARTH_RADIUS_MILES, great_circle_miles
 
 __all__ = [
     "DATA_SOURCE_LABELS",
     "DOMESTIC_SOURCES",
+    "EARTH_RADIUS_MILES",
     "INTERNATIONAL_SOURCES",
     "city_part",
     "clean_carrier_name",
     "clock_delay",
     "clock_minutes",
     "data_source_label",
+    "great_circle_miles",
     "is_valid_clock",
     "minutes_between_clocks",
     "safe_divide",

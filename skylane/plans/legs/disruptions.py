@@ -1,4 +1,4 @@
-"""What delays and cancellations cost: broken connections, delays handed on, revised figures."""
+"""Delays and cancellations: broken connections, delays handed on, rush hours, revised figures."""
 
 from __future__ import annotations
 
@@ -81,6 +81,32 @@ def delay_chain_roots(spark: SparkSession, data_dir: str, late: int = 15) -> Dat
     )
 
 
+def delay_by_departure_rush(spark: SparkSession, data_dir: str, within: int = 60, late: int = 15) -> DataFrame:
+    """Departure delays by the rush a leg leaves in, per airport and year.
+
+    The rush is the number of other legs due out of the airport in the ``within`` minutes (at most a
+    day) up to the leg's own. Legs are first summed up per minute. Each airport's day is then looked at
+    on its own, with a copy of the last minutes of the day before, so no task holds all of an airport.
+    """
+    day_length = 1440
+    due = F.unix_date("fl_date") * day_length + clock_minutes("crs_dep_time", day_length)
+    minutes = operated_legs(spark, data_dir).select(
+        "origin_airport_id", F.year("fl_date").alias("year"), due.alias("due"), "dep_delay"
+    ).where("due is not null").groupBy("origin_airport_id", "year", "due").agg(
+        F.count(F.lit(1)).alias("all"), F.count("dep_delay").alias("legs"), F.sum("dep_delay").alias("minutes"),
+        F.count_if(F.col("dep_delay") >= late).alias("late"),
+    )
+    own_day, last_day = F.floor(F.col("due") / day_length), F.floor((F.col("due") + within - 1) / day_length)
+    days = minutes.withColumn("own_day", own_day).withColumn("day", F.explode(F.sequence(own_day, last_day)))
+    hour = Window.partitionBy("origin_airport_id", "day").orderBy("due").rangeBetween(1 - within, 0)
+    rushes = days.withColumn("rush", (F.sum("all").over(hour) - 1).cast("int")).where("day = own_day and legs > 0")
+    sums = rushes.groupBy("origin_airport_id", "year", "rush").agg(*[F.sum(c).alias(c) for c in ("legs", "minutes", "late")])
+    return sums.select(
+        "origin_airport_id", "year", "rush", "legs", (F.col("minutes") / F.col("legs")).alias("mean_dep_delay"),
+        (F.col("late") / F.col("legs")).alias("late_share"),
+    )
+
+
 def published_figures_revision(spark: SparkSession, data_dir: str, published_after_days: int = 45) -> DataFrame:
     """Each carrier's monthly flight figures as first published, and as they stand now.
 

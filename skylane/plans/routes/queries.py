@@ -6,12 +6,18 @@ DataFrame; the delivered-file forms of the same jobs live in ``jobs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylane.functions import city_part, clean_carrier_name, clock_delay
 from skylane.operators.versions import distinct_versions
 from skylane.plans.routes.pipeline import (
+    EARLY_YEARS,
+    LATE_YEARS,
+    REQUIRED_LATE_MEASURES,
     delay_monthly,
     epidemic_monthly,
     route_impact,
@@ -19,6 +25,7 @@ from skylane.plans.routes.pipeline import (
     route_monthly,
     traffic_monthly,
 )
+from skylane.schemas import TRAFFIC_MONTHLY_COLUMNS
 from skylane.sources.tables import flatten_feed, read_table
 
 
@@ -96,3 +103,43 @@ def city_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("flights")
     )
     return counted.select("city_name", city_part("city_name").alias("city"), "flights")
+
+
+def flagship_passenger_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the domestic passengers of each month of 2018-2021 are in the route impact table, or why not.
+
+    Every row of the monthly traffic falls in one class: published; no_delays, without delay averages to
+    match; no_feed, matched but without the epidemic sums of both end states; missing_value, matched but
+    incomplete. ``repeated`` counts passengers again for each further row they are published on. The
+    delay averages are counted per join key first, so no traffic row is repeated here.
+    """
+    delays, traffic, epidemic = _inputs(spark, data_dir)
+    keys = ["YEAR", "MONTH", "ORIGIN_STATE_NM", "DEST_STATE_NM", "UNIQUE_CARRIER"]
+    measures = [c for c in REQUIRED_LATE_MEASURES if c in TRAFFIC_MONTHLY_COLUMNS]
+    complete = [F.col(c).isNotNull() for c in REQUIRED_LATE_MEASURES if c not in measures]
+    matches = delays.drop("UNIQUE_CARRIER_NAME").withColumnRenamed("OP_UNIQUE_CARRIER", "UNIQUE_CARRIER").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(reduce(and_, complete)).alias("complete")
+    )
+    fed = epidemic.select(F.col("CovidYear").alias("YEAR"), F.col("CovidMonth").alias("MONTH"), F.col("state"))
+    rows = traffic.where(F.col("YEAR").isin(*EARLY_YEARS, *LATE_YEARS)).join(matches, keys, "left")
+    for end in ("ORIGIN", "DEST"):
+        states = fed.withColumnRenamed("state", f"{end}_STATE_ABR").withColumn(f"{end}_fed", F.lit(True))
+        rows = rows.join(states, ["YEAR", "MONTH", f"{end}_STATE_ABR"], "left")
+    late = F.col("YEAR").isin(*LATE_YEARS)
+    whole = reduce(and_, [F.col(c).isNotNull() for c in measures])
+    copies = F.when(late, F.when(whole, F.col("complete")).otherwise(0)).otherwise(F.col("matched"))
+    kind = (
+        F.when(F.col("matched").isNull(), "no_delays")
+        .when(late & (F.col("ORIGIN_fed").isNull() | F.col("DEST_fed").isNull()), "no_feed")
+        .when(copies == 0, "missing_value").otherwise("published")
+    )
+    counted = rows.select("YEAR", "MONTH", F.coalesce("Passengers", F.lit(0.0)).alias("p"), kind.alias("kind"), copies.alias("copies"))
+
+    def total(of: str, passengers: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == of, passengers).otherwise(0.0))
+
+    return counted.groupBy("YEAR", "MONTH").agg(
+        F.sum("p").alias("reported"), total("published", F.col("p")).alias("published"),
+        total("published", F.col("p") * (F.col("copies") - 1)).alias("repeated"),
+        *[total(c, F.col("p")).alias(c) for c in ("no_delays", "no_feed", "missing_value")],
+    )

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skylane.functions import great_circle_miles
 from skylane.functions.names import DOMESTIC_SOURCES, INTERNATIONAL_SOURCES
 from skylane.operators.versions import distinct_versions
 from skylane.plans.legs.queries import operated_legs
 from skylane.sources.tables import read_table
 
-EARTH_RADIUS_MILES = 3958.8
-
 
 def segments_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment reports with redeliveries removed: one row per segment_id."""
@@ -167,14 +166,6 @@ def route_traffic_anomalies(spark: SparkSession, data_dir: str, threshold: float
     )
 
 
-def great_circle_miles(lat1, lon1, lat2, lon2) -> F.Column:
-    """Haversine distance in miles between two points given in decimal degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_MILES) * F.asin(F.sqrt(a))
-
-
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments whose reported distance disagrees with the great-circle distance of their airports."""
     seg = segments_once(spark, data_dir).select("segment_id", "origin", "dest", "distance",
