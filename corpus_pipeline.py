@@ -55,10 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, each result written before the next stage reads it."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents table, each result written before the next stage reads it.
+
+    A stage's result is removed once the next one is complete, so only the last one stays.
+    """
+    docs, read = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if read is not None:
+            read.getFileSystem(spark._jsc.hadoopConfiguration()).delete(read, True)
+        read = spark._jvm.org.apache.hadoop.fs.Path(path)
     return docs
