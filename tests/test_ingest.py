@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from skylane.plans.ingest.inference import inferred_columns
-from skylane.plans.ingest.jobs import ingest_flight_files
+from skylane.plans.ingest.jobs import ingest_flight_files, read_matching_files
 from skylane.schemas import FLIGHT_FILE_SCHEMA
 from skylane.sources.files import TIMESTAMP_FORMAT
 
@@ -71,6 +71,23 @@ def test_patterns_and_misnamed_files(spark, tmp_path, deliver, land):
         land(str(tmp_path / "in" / "none*"))
 
 
+def test_headers_are_found_in_the_pass_that_reads_the_rows(spark, tmp_path):
+    folder = tmp_path / "in" / "with space"
+    folder.mkdir(parents=True)
+    schema = spark.createDataFrame([], "id long, name string, day date").schema
+    (folder / "plain.csv").write_text("id,name,day\n1,a,2020-01-02\nx,b,\n")
+    (folder / "quoted 1.csv").write_text('"ID", "Name" ,"day"\n2,id,\nid,name,day\n3,,\n')
+    (folder / "header only.csv").write_text("id,name,day\n")
+    (folder / "swapped 1.csv").write_text("name,id,day\n7,7,\n")
+    (folder / "headless.csv").write_text("8,h,\n")
+    (folder / "empty.csv").write_text("")
+    rows, others = read_matching_files(spark, [str(tmp_path / "in")], schema)
+    assert sorted((r.id or 0, r.name, str(r.day)) for r in rows.collect()) == [
+        (0, "b", "None"), (1, "a", "2020-01-02"), (2, "id", "None"), (3, None, "None"),
+    ]
+    assert [o.rsplit("/", 1)[1] for o in others] == ["empty.csv", "headless.csv", "swapped 1.csv"]
+
+
 def test_inferred_types_and_changed_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,code,share,day,flag,name,none\n1,007,1.0,2020-01-02,true,x,\n2,12,2.5,,false,\"\",\n")
     (tmp_path / "b.csv").write_text("id,code,share,day,flag,name,none\n3,,3.0,2020-01-03,,7,\n")
