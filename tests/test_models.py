@@ -1,9 +1,13 @@
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from skylane.plans.legs.queries import current_legs, operated_legs
 from skylane.plans.models import queries as models
 from skylane.plans.traffic.queries import domestic_segments
+from tests.helpers import table
 
 
 def _auc(pairs):
@@ -56,6 +60,23 @@ def test_cancellation_classifier_scores_every_later_flight(spark, sf01, tmp_path
     assert _auc([(r.probability, r.y) for r in rows]) >= 0.5
 
 
+def test_cancellation_classifier_learns_from_case_density(spark, sf01, tmp_path):
+    # Made up: two flights a day, cancelled on days of high case density and on no others.
+    rnd, loaded = random.Random(5), dt.datetime(2022, 1, 1)
+    high = {dt.date(2021, 1, 1) + dt.timedelta(n): rnd.random() < 0.4 for n in range(300)}
+    legs = [
+        {"leg_id": 2 * day.toordinal() + n, "fl_date": day, "year": day.year, "month": day.month, "op_unique_carrier": "AA",
+         "origin": "DFW", "dest": "ATL", "origin_state_abr": "TX", "dest_state_abr": "GA", "cancelled": float(up), "loaded_at": loaded}
+        for day, up in high.items() for n in (0, 1)
+    ]
+    feed = [{"state": "TX", "date": str(day), "metrics": {"caseDensity": 60.0 if up else 5.0}} for day, up in high.items()]
+    table(spark, tmp_path, "flight_legs", f"{sf01}/flight_legs.parquet", legs)
+    data_dir = table(spark, tmp_path, "state_daily", f"{sf01}/state_daily.parquet", feed)
+    scored = models.cancellation_classifier(spark, data_dir, model_path=str(tmp_path / "model")).collect()
+    assert {r.leg_id for r in scored} == {r["leg_id"] for r in legs if r["fl_date"] >= dt.date(2021, 7, 1)}
+    assert _auc([(r.probability, high[r.fl_date]) for r in scored]) > 0.95
+
+
 def test_passenger_forecast_is_near_the_passengers_of_2022(spark, sf01):
     actual = domestic_segments(spark, sf01).where("year = 2022 and month <= 6").agg(F.sum("passengers")).first()[0]
     forecast = models.passenger_forecast(spark, sf01).agg(F.sum("forecast_passengers")).first()[0]
