@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
+from skylane.plans.ingest import jobs
 from skylane.plans.ingest.inference import inferred_columns
 from skylane.plans.ingest.jobs import ingest_flight_files, read_matching_files
 from skylane.schemas import FLIGHT_FILE_SCHEMA
+from skylane.session import cut_lineage
 from skylane.sources.files import TIMESTAMP_FORMAT
 
 
@@ -99,3 +101,12 @@ def test_inferred_types_and_changed_values(spark, tmp_path):
         ("day", "date", "date", 3, 2, 0), ("flag", "string", "boolean", 3, 2, 0), ("name", "string", "string", 3, 2, 0),
         ("none", "int", "string", 3, 0, 0),
     ]
+
+
+def test_landing_checkpoints_keys_only(land, deliver, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: seen.append(df.columns) or cut_lineage(df))
+    first, second = deliver("a", [(1, 7, 900), (2, 8, 1000)]), deliver("b", [(3, 7, 900), (4, 7, 961)])
+    land(first)
+    assert land(second) == ([1, 2, 3], [(4, "invalid dep_time")], [])
+    assert seen and all({*columns} <= {"source_file", "year", "month"} for columns in seen)
