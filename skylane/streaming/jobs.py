@@ -39,7 +39,7 @@ def run_leg_current(
 
 
 def _leg_table(path: str, buckets: int = BUCKETS) -> BucketedTable:
-    return BucketedTable(path, ("leg_id",), buckets)
+    return BucketedTable(path, ("leg_id",), buckets, keyed=True)
 
 
 def _newest_legs(rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def leg_merger(table: str, buckets: int = BUCKETS):
     An older or equal version changes nothing, so the table depends only on the set of records
     merged, not on their order, on repeats or on replayed batches.
     """
-    return lambda rows, epoch: _leg_table(table, buckets).merge(_newest_legs(rows), epoch, _newest_legs)
+    return lambda rows, epoch: _leg_table(table, buckets).merge(rows, epoch, _newest_legs)
 
 
 def read_leg_current(spark: SparkSession, table: str) -> DataFrame:

@@ -31,11 +31,15 @@ class BucketedTable:
     ``by`` must stay the same as long as the table lives. Choose columns that a batch has few values
     of, such as a month. ``buckets`` is the number of buckets of a new table; a stored one keeps its
     own. A bucket should hold some hundred megabytes once the table has grown.
+
+    ``keyed`` says that rows are combined per value of ``by``, of which each has few rows. They are then
+    dealt out by it once, and combined and written where they arrive.
     """
 
     path: str
     by: tuple[str, ...]
     buckets: int = 32
+    keyed: bool = False
 
     def _bucket(self, record: dict) -> Column:
         return F.pmod(F.hash(*self.by), F.lit(record["buckets"]))
@@ -84,8 +88,9 @@ class BucketedTable:
         if touched:
             both = self._rows(spark, record, touched).unionByName(rows) if record["sides"] else rows
             side = F.element_at(F.create_map(*[F.lit(v) for b, s in sides.items() for v in (int(b), s)]), F.col("bucket"))
-            dealt = combine(both).withColumn("bucket", self._bucket(record)).withColumn("side", side)
-            dealt.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            merged = combine(both.repartition(*self.by) if self.keyed else both)
+            dealt = merged.withColumn("bucket", self._bucket(record)).withColumn("side", side)
+            (dealt if self.keyed else dealt.hint("rebalance", "bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "bucket", "side"
             ).parquet(f"{self.path}/rows")
         now = json.dumps(record | {"epoch": epoch, "schema": rows.schema.jsonValue(), "sides": record["sides"] | sides})

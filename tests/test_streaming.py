@@ -5,6 +5,7 @@ import itertools
 from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skylane.streaming.jobs import (
     alert_writer, feed_merger, leg_merger, read_cancellation_alerts, read_epidemic_spikes, read_leg_current,
@@ -28,6 +29,21 @@ def test_merged_legs_depend_only_on_the_records(spark, tmp_path):
         assert sorted(r.value for r in read_leg_current(spark, table).collect()) == ["1-3", "2-5", "3-1"]
 
 
+def test_legs_are_shuffled_once_a_batch(spark, tmp_path, monkeypatch):
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    merge = leg_merger(str(tmp_path / "legs"))
+    for epoch in range(2):
+        merge(spark.createDataFrame([(i, dt.datetime(2021, 1, 1)) for i in range(9)], "leg_id long, loaded_at timestamp"), epoch)
+    assert [p.count("Exchange ") for p in plans] == [1, 1]
+
+
 def test_small_batches_rewrite_few_buckets(spark, tmp_path):
     table = BucketedTable(str(tmp_path / "sums"), ("k",), 64)
 
