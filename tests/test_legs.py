@@ -17,6 +17,13 @@ NAMES = [
 ]
 
 
+@pytest.mark.parametrize("name", ["leg_dedup"])
+def test_no_task_sorts_a_block_of_an_input_file(spark, sf01, name):
+    plan = getattr(q, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange ")[1]
+    assert "Sort" in plan and "Sort" not in before_shuffle
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_leg_queries_match_sql(spark, sf01, name):
     assert_matches_sql(getattr(q, name)(spark, sf01), sql_text(LEGS, name), sf01)
