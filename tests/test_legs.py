@@ -17,7 +17,7 @@ NAMES = [
 ]
 
 
-@pytest.mark.parametrize("name", ["leg_dedup"])
+@pytest.mark.parametrize("name", ["leg_dedup", "leg_latest_version"])
 def test_no_task_sorts_a_block_of_an_input_file(spark, sf01, name):
     plan = getattr(q, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.split("Exchange ")[1]
