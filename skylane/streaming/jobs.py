@@ -207,7 +207,8 @@ def alert_writer(legs: str, alerts: str, buckets: int = BUCKETS):
         return versions.select(*ALERT_KEYS, F.lit(sign).cast("bigint").alias("legs"), cancelled.cast("bigint").alias("cancelled_legs"))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        arrived = _newest_legs(batch)
+        # Dealt out before they are sorted, so that a task that reads a large file sorts none of it.
+        arrived = _newest_legs(batch.repartition("leg_id")).persist()
         known = stored.read_touched(arrived, epoch)
         if known is None:
             changes = counted(arrived, 1)

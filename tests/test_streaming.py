@@ -44,6 +44,24 @@ def test_legs_are_shuffled_once_a_batch(spark, tmp_path, monkeypatch):
     assert [p.count("Exchange ") for p in plans] == [1, 1]
 
 
+def assert_reads_only(spark, monkeypatch, write):
+    """The tasks that read a batch must pass its rows on without sorting or grouping them."""
+    plans = []
+    monkeypatch.setattr(
+        BucketedTable, "merge", lambda table, rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString())
+    )
+    legs = "leg_id long, loaded_at timestamp, origin_airport_id long, fl_date date, cancelled double, source_file string"
+    write(spark.createDataFrame([(1, dt.datetime(2021, 1, 2), 7, dt.date(2021, 1, 1), 0.0, "a")], legs), 0)
+    assert plans
+    for plan in plans:
+        reading = plan.rpartition("Exchange")[2]
+        assert "Scan" in reading and "Sort" not in reading and "Aggregate" not in reading
+
+
+def test_alerts_sort_no_rows_where_they_are_read(spark, tmp_path, monkeypatch):
+    assert_reads_only(spark, monkeypatch, alert_writer(str(tmp_path / "legs"), str(tmp_path / "alerts")))
+
+
 def test_small_batches_rewrite_few_buckets(spark, tmp_path):
     table = BucketedTable(str(tmp_path / "sums"), ("k",), 64)
 
