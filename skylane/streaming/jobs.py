@@ -150,16 +150,26 @@ def run_load_monitor(
 ):
     """Record, per delivered file, arriving rows, load times, flight dates and the legs they cover."""
     legs = _source(spark, source, schema, files_per_batch).select("source_file", "leg_id", "loaded_at", "fl_date")
+    return run_to_completion(legs.writeStream.foreachBatch(load_recorder(table)), checkpoint)
+
+
+def load_recorder(table: str):
+    """A function (rows, epoch) that adds arriving leg records to what is known of their files.
+
+    Nearly every row is a group of its own, so rows are dealt out before they are grouped: a task that
+    reads a large file then holds none of its groups.
+    """
+    keys = ("source_file", "leg_id")
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        arrived = batch.groupBy("source_file", "leg_id").agg(
+        arrived = batch.repartition(*keys).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
             F.min("fl_date").alias("min_fl_date"), F.max("fl_date").alias("max_fl_date"),
         )
-        _monitor_table(table).merge(arrived, epoch, lambda rows: _totals(rows, "source_file", "leg_id"))
+        _monitor_table(table).merge(arrived, epoch, lambda rows: _totals(rows.repartition(*keys), *keys))
 
-    return run_to_completion(legs.writeStream.foreachBatch(merge), checkpoint)
+    return merge
 
 
 def _monitor_table(path: str) -> BucketedTable:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skylane.streaming.jobs import (
-    alert_writer, feed_merger, leg_merger, read_cancellation_alerts, read_epidemic_spikes, read_leg_current,
+    alert_writer, feed_merger, leg_merger, load_recorder, read_cancellation_alerts, read_epidemic_spikes, read_leg_current,
 )
 from skylane.streaming.sinks import BucketedTable, summed
 
@@ -62,6 +62,10 @@ def test_alerts_sort_no_rows_where_they_are_read(spark, tmp_path, monkeypatch):
     assert_reads_only(spark, monkeypatch, alert_writer(str(tmp_path / "legs"), str(tmp_path / "alerts")))
 
 
+def test_the_load_monitor_groups_no_rows_where_they_are_read(spark, tmp_path, monkeypatch):
+    assert_reads_only(spark, monkeypatch, load_recorder(str(tmp_path / "files")))
+
+
 def test_small_batches_rewrite_few_buckets(spark, tmp_path):
     table = BucketedTable(str(tmp_path / "sums"), ("k",), 64)
 
